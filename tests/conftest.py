@@ -36,6 +36,8 @@ def sf0001() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+def data_dirs() -> dict:
+    root = data_root()
+    odd = os.path.join(root, "odd")
+    return {"sf0.01": os.path.join(root, "sf0.01"), "sf0.001": os.path.join(root, "sf0.001"),
+            "sf0.1": os.path.join(root, "sf0.1"), "odd": odd}
