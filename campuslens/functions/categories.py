@@ -37,5 +37,10 @@ def category_rank(c: str | Column, levels: Sequence, unknown_last: bool = True)
 
 
 def level_at(rank: str | Column, levels: Sequence) -> Column:
-    """Inverse of :func:`category_rank` for listed values."""
-    return F.element_at(F.array(*[F.lit(v) for v in levels]), col_(rank).cast("int"))
+    """Inverse of :func:`category_rank` for listed values; null for a null or unlisted rank.
+
+    The index is guarded explicitly: ``element_at`` with a null index must not be
+    relied on to give null.
+    """
+    r = col_(rank).cast("int")
+    return F.when(r.between(1, len(levels)), F.element_at(F.array(*[F.lit(v) for v in levels]), r))
