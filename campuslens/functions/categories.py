@@ -19,7 +19,8 @@ DEGREE_PRIORITY = ("DOCT", "MAST", "EDS", "CERT", "SP")
 GROUP_YEARS = ("First-Year", "Second-Year", "Third-Year", "Fourth-Year")
 
 
-def category_rank(c: str | Column, levels: Sequence, unknown_last: bool = True) -> Column:
+def category_rank(c: str | Column, levels: Sequence, unknown_last: bool = True,
+                  null_with_unknown: bool = False) -> Column:
     """1-based position of the value in ``levels``.
 
     A value outside the list ranks after every listed value and a null after
@@ -31,7 +32,7 @@ def category_rank(c: str | Column, levels: Sequence, unknown_last: bool = True)
     if not unknown_last:
         return F.when(pos > 0, pos)
     n = len(levels)
-    return (F.when(c.isNull(), F.lit(n + 2))
+    return (F.when(c.isNull(), F.lit(n + 1 if null_with_unknown else n + 2))
             .when(pos == 0, F.lit(n + 1))
             .otherwise(pos))
 
