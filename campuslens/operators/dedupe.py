@@ -54,19 +54,20 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFr
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def flag_duplicates(df: DataFrame, keys: Sequence[str], name: str = "duplicated",
-                    require_non_null: Sequence[str] = ()) -> DataFrame:
-    """Mark every member of a key group with two or more rows.
+def flag_duplicates(df: DataFrame, keys: Sequence[str], name: str = "duplicated") -> DataFrame:
+    """Mark every row whose (all non-null) key is shared by two or more rows.
 
-    Counts come from an aggregate joined back on the key (null-safe), which
-    keeps a hot key's counting partial instead of one window partition.
+    Counts come from an aggregate (pre-counted on the map side, so a hot key
+    is cheap) joined back on the key; rows with a null key part are never
+    flagged and skip the join entirely.
     """
-    counts = key_counts(df, keys, "__n").withColumnsRenamed({k: f"__k_{k}" for k in keys})
-    joined = df.join(counts, [df[k].eqNullSafe(counts[f"__k_{k}"]) for k in keys], "left")
-    flagged = F.coalesce(F.col("__n") > 1, F.lit(False))
-    for c in require_non_null:
-        flagged = flagged & df[c].isNotNull()
-    return joined.withColumn(name, flagged).drop("__n", *[f"__k_{k}" for k in keys])
+    from .match import left_join_keyed
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    counts = key_counts(df.filter(keyed), keys, "__n")
+    joined = left_join_keyed(df, counts, keys)
+    return joined.withColumn(name, F.coalesce(F.col("__n") > 1, F.lit(False))).drop("__n")
 
 
 def duplicate_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -52,3 +52,31 @@ def require_known(a: DataFrame, dim: DataFrame, key: str, dim_key: str | None =
     if not bad.isEmpty():
         sample = [r[0] for r in bad.limit(20).collect()]
         raise ValueError(f"unknown {key} values, e.g. {sample}")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
+
+    Use for reference tables (code maps, catalogues) joined on keys that may
+    be hot in the large side: a broadcast join cannot skew.  Beyond the bound
+    the plain DataFrame is returned and the join shuffles (with AQE skew
+    splitting).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where rows with a null key bypass the shuffle.
+
+    Null keys never match, so those rows are unioned back with null right-hand
+    columns instead of all hashing to one shuffle partition.  ``right`` must be
+    unique on ``keys`` for the result to keep one row per left row.
+    """
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    matched = left.filter(has_key).join(right, list(keys), "left")
+    extra = [c for c in right.columns if c not in keys]
+    unmatched = left.filter(~has_key).select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra])
+    return matched.unionByName(unmatched).select(*left.columns, *extra)

@@ -17,7 +17,7 @@ from ..functions.terms import term_ordinal
 from ..functions.text import recode, strip_text
 from ..operators.dedupe import keep_first
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import read_back, write_table
 from ..sources.tables import Tables
 from . import _sql
 
@@ -78,7 +78,7 @@ def ingest_admissions_export(applications: DataFrame, out_dir: str) -> DataFrame
         clean.filter(F.col("score_status") == "invalid").select("export_row"), "export_row", "left_semi")
         .withColumn("reason", F.lit("score is not a whole number")))
     write_table(bad, f"{out_dir}/admissions_quarantine")
-    return clean.sparkSession.read.parquet(f"{out_dir}/admissions_clean")
+    return read_back(clean, f"{out_dir}/admissions_clean")
 
 
 def applicant_profile(applications: DataFrame) -> DataFrame:

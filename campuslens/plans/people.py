@@ -17,7 +17,7 @@ from ..operators.dedupe import keep_first
 from ..operators.masking import consecutive_ranks, pseudonym
 from ..operators.profile import frequency, profile
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import read_back, write_table
 from ..sources.tables import Tables
 from . import _sql
 
@@ -241,9 +241,8 @@ def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_identity_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lookup and land it as a table, returning the landed table."""
-    path = write_table(student_identity_lookup(Tables(spark, data_dir).students),
-                       f"{work_dir(spark, 'student_identity_lookup')}/lookup")
-    return spark.read.parquet(path)
+    lookup = student_identity_lookup(Tables(spark, data_dir).students)
+    return read_back(lookup, write_table(lookup, f"{work_dir(spark, 'student_identity_lookup')}/lookup"))
 
 
 def list_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
