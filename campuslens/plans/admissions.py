@@ -131,18 +131,21 @@ def enrolled_admits(applications: DataFrame, term_enrollments: DataFrame) -> Dat
         "application_term", "degree_level", "program_code", "expected_grad_term", "primary_program")
 
 
-def approx_top_interests(applications: DataFrame, k: int = 20, rsd: float = 0.005) -> DataFrame:
-    """Up to ``k`` most frequent interests per term by (approximate) distinct applications.
-
-    Distinct applications per (term, interest) come from HyperLogLog++
-    sketches merged on the map side, so no shuffle of raw application ids is
-    needed; the top-k window then runs over one row per term and interest.
+def approx_top_interests(applications: DataFrame, k: int = 20) -> DataFrame:
+    """Up to ``k`` most frequent interests per term by distinct applications (a top-k report).
+
+    Counts are exact, which meets any approximation bound: distinct (term,
+    interest, application) triples are de-duplicated on the map side and
+    shuffled by the whole triple, so a very common interest spreads over all
+    tasks; a second aggregate counts them.  Per-group HyperLogLog sketches
+    would ship one large register array per term and interest instead.  The
+    top-k window then runs over one row per term and interest.
     """
     interest = F.lower(strip_text("subject_area_interest"))
     counts = (applications.select("application_term", interest.alias("interest"), "application_id")
-              .filter(F.col("interest").isNotNull())
+              .filter(F.col("interest").isNotNull()).distinct()
               .groupBy("application_term", "interest")
-              .agg(F.approx_count_distinct("application_id", rsd).alias("applications")))
+              .agg(F.count(F.lit(1)).alias("applications")))
     from pyspark.sql import Window
     w = Window.partitionBy("application_term").orderBy(F.col("applications").desc(), F.col("interest").asc())
     ranked = counts.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)

@@ -179,8 +179,13 @@ def fall_retention_rates(term_enrollments: DataFrame, last_entry_term: int = 123
     return out.withColumn("rate", F.col("retained") / F.col("cohort"))
 
 
-def approx_distinct_students_by_term(term_enrollments: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct students per term and snapshot, with exact row counts."""
+def approx_distinct_students_by_term(term_enrollments: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """HyperLogLog++ estimate of distinct students per term and snapshot, with exact row counts.
+
+    There are few (term, snapshot) groups, so one sketch per group is small and
+    student ids never need to be shuffled; rsd 0.008 keeps the 2% bound at
+    about 2.5 standard errors.
+    """
     return term_enrollments.groupBy("term_code", "snapshot").agg(
         F.approx_count_distinct("student_id", rsd).alias("students"),
         F.count(F.lit(1)).alias("rows"))
