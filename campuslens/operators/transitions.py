@@ -63,12 +63,17 @@ def change_summary(pairs: DataFrame, levels: Sequence[str], count_name: str = "c
 
 
 def net_movement(pairs: DataFrame, levels: Sequence[str], name: str = "band") -> DataFrame:
-    """Per level: entities before, after and the difference, zero-filled over all levels."""
+    """Per level: entities before, after and the difference, zero-filled over all levels.
+
+    Both sides come from one aggregate over (level, side) rows.
+    """
     spark = pairs.sparkSession
-    before = pairs.groupBy(F.col("before").alias(name)).agg(F.count(F.lit(1)).alias("before"))
-    after = pairs.groupBy(F.col("after").alias(name)).agg(F.count(F.lit(1)).alias("after"))
-    grid = F.broadcast(level_list(spark, levels, name))
-    out = grid.join(before, name, "left").join(after, name, "left")
+    sides = pairs.select(F.explode(F.array(
+        F.struct(F.col("before").alias(name), F.lit(True).alias("is_before")),
+        F.struct(F.col("after").alias(name), F.lit(False).alias("is_before")))).alias("s")).select("s.*")
+    counts = sides.groupBy(name).agg(F.count_if("is_before").alias("before"),
+                                     F.count_if(~F.col("is_before")).alias("after"))
+    out = F.broadcast(level_list(spark, levels, name)).join(counts, name, "left")
     b = F.coalesce(F.col("before"), F.lit(0)).cast("bigint")
     a = F.coalesce(F.col("after"), F.lit(0)).cast("bigint")
     return out.select(name, b.alias("before"), a.alias("after"), (a - b).alias("net"))

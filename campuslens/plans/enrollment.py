@@ -153,14 +153,15 @@ def major_migration_matrix(term_enrollments: DataFrame, from_term: int = 1238,
     pairs = (program_at(from_term).withColumnRenamed("primary_program", "from_program")
              .join(program_at(to_term).withColumnRenamed("primary_program", "to_program"), "student_id"))
     counts = pairs.groupBy("from_program", "to_program").agg(F.count(F.lit(1)).alias("students"))
-    programs = (pairs.select(F.col("from_program").alias("p"))
-                .union(pairs.select(F.col("to_program").alias("p"))).distinct())
-    grid = programs.withColumnRenamed("p", "from_program").crossJoin(
-        programs.withColumnRenamed("p", "to_program"))
-    out = grid.join(counts, [grid["from_program"].eqNullSafe(counts["from_program"]),
-                             grid["to_program"].eqNullSafe(counts["to_program"])], "left")
-    return out.select(grid["from_program"], grid["to_program"],
-                      F.coalesce(counts["students"], F.lit(0)).cast("bigint").alias("students"))
+    # the program list comes from the (small) aggregated pairs, not from the rows again
+    programs = counts.select(F.explode(F.array("from_program", "to_program")).alias("p")).distinct()
+    grid = programs.select(F.col("p").alias("from_program")).crossJoin(
+        programs.select(F.col("p").alias("to_program")))
+    cells = counts.select(F.col("from_program").alias("cf"), F.col("to_program").alias("ct"),
+                          F.col("students").alias("n"))
+    out = grid.join(cells, [F.col("from_program").eqNullSafe(F.col("cf")),
+                            F.col("to_program").eqNullSafe(F.col("ct"))], "left")
+    return out.select("from_program", "to_program", F.coalesce("n", F.lit(0)).cast("bigint").alias("students"))
 
 
 def fall_retention_rates(term_enrollments: DataFrame, last_entry_term: int = 1238) -> DataFrame:

@@ -122,15 +122,19 @@ def landscape_values(peer_stats: DataFrame, cips=LANDSCAPE_CIPS) -> DataFrame:
 
 
 def program_landscape(peer_stats: DataFrame, cips=LANDSCAPE_CIPS) -> DataFrame:
-    """Degrees and programmes per institution, CIP, year and award, zero rows/columns pruned, with totals."""
-    vals = landscape_values(peer_stats, cips)
+    """Degrees and programmes per institution, CIP, year and award, zero rows/columns pruned, with totals.
+
+    The panel is institution-level (its size is institutions x headers), so
+    the combination and institution sums are windows over the parsed values,
+    evaluated once, instead of repeated aggregate-and-join passes.
+    """
     combo = ["measure", "cip", "year", "award"]
-    live = vals.groupBy(*combo).agg(F.sum("value").alias("s")).filter(F.col("s") != 0).drop("s")
-    vals = vals.join(live, combo, "left_semi")
-    units = vals.groupBy("unit_id").agg(F.sum("value").alias("s")).filter(F.col("s") != 0).drop("s")
-    vals = vals.join(units, "unit_id", "left_semi")
-    named = vals.join(unit_names(peer_stats), "unit_id", "left").withColumn("is_total", F.lit(False))
-    totals = vals.groupBy(*combo).agg(F.sum("value").alias("value")).select(
+    vals = landscape_values(peer_stats, cips)
+    live = vals.withColumn("__c", F.sum("value").over(Window.partitionBy(*combo))).filter(F.col("__c") != 0)
+    kept = live.withColumn("__u", F.sum("value").over(Window.partitionBy("unit_id"))).filter(F.col("__u") != 0) \
+        .drop("__c", "__u")
+    named = kept.join(unit_names(peer_stats), "unit_id", "left").withColumn("is_total", F.lit(False))
+    totals = kept.groupBy(*combo).agg(F.sum("value").alias("value")).select(
         F.lit(None).cast("bigint").alias("unit_id"), F.lit(None).cast("string").alias("institution_name"),
         *combo, "value", F.lit(True).alias("is_total"))
     cols = ["unit_id", "institution_name", *combo, "value", "is_total"]
