@@ -1,4 +1,4 @@
-"""Fragments shared by the DuckDB reference SQL of the reports."""
+"""Fragments shared by the DuckDB expected-result SQL of the reports."""
 
 # White space removed by stripping: Unicode White_Space plus U+001C..U+001F.
 WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"

@@ -183,7 +183,7 @@ def approx_top_interests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_interests(Tables(spark, data_dir).applications)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _S = _sql.strip
 _WHOLE = f"CASE WHEN regexp_matches({_S('score')}, '^[0-9]+$') THEN TRY_CAST({_S('score')} AS BIGINT) END"
 _DEDUP = "(SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY export_row) = 1)"

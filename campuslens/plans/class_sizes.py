@@ -128,7 +128,7 @@ def class_size_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame
     return class_size_distribution(Tables(spark, data_dir).class_sections)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _BANDS_SQL = "['-', '2-9', '10-19', '20-29', '30-39', '40-49', '50-99', '100+']"
 _CLASS_BANDS_CTE = f"""
 bands AS (

@@ -117,7 +117,7 @@ def program_review_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return program_review_metrics(t.term_enrollments, t.degrees_conferred, t.students)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 AWARDS_BY_CIP_YEAR_SQL = """
 SELECT cip_code, degree_level,
        CASE WHEN regexp_matches(substr(completion_term_desc, 1, 4), '^[0-9]{4}$')

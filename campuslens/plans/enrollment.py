@@ -279,7 +279,7 @@ def column_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_frequency(t.term_enrollments, t.students)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 LATEST_TERM_RECORD_SQL = """
 SELECT student_id, term_code, primary_program, academic_career, full_part, loaded_ts
 FROM term_enrollments WHERE snapshot = 'CENSUS' AND student_id IS NOT NULL

@@ -167,7 +167,7 @@ def carry_annotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_annotations(Tables(spark, data_dir).error_rows)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _PRESENCE = """p AS (
   SELECT err_code, socsec1, state_id, field_values, bool_or(download_tag = '2024-11-04') AS o,
          bool_or(download_tag = '2024-12-02') AS n

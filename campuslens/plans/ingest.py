@@ -90,7 +90,7 @@ def current_enrollment_upsert_job(spark: SparkSession, data_dir: str) -> DataFra
     return current_enrollment_upsert(deliveries, f"{out}/current")
 
 
-# Reference SQL (DuckDB) for the landed tables, used by the tests.
+# Expected-result SQL (DuckDB) for the landed tables, used by the tests.
 INGEST_TERM_SNAPSHOTS_SQL = """
 SELECT DISTINCT * FROM term_enrollments
 WHERE student_id IS NOT NULL AND snapshot IN ('CENSUS', 'END')

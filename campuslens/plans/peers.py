@@ -182,7 +182,7 @@ def masked_salary_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked_salary_ranking(t.peer_stats, t.uploaded_lists)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
 _NAME = f"regexp_replace(institution_name, '^{_WS}+|{_WS}+$', '', 'g')"
 _UNIT_NAMES = f"""names AS (

@@ -301,7 +301,7 @@ def pseudonymize_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize_students(Tables(spark, data_dir).students)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _LS = _sql.strip
 COLUMN_PROFILE_SQL = """
 WITH l AS (

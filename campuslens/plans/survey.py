@@ -270,7 +270,7 @@ def graduate_survey_answers_job(spark: SparkSession, data_dir: str) -> DataFrame
                                    t.applications, t.students)
 
 
-# Reference SQL (DuckDB) for the routing and cell reports, used by the tests.
+# Expected-result SQL (DuckDB) for the routing and cell reports, used by the tests.
 QUESTION_DATASET_ROUTING_SQL = """
 SELECT question_id,
   CASE WHEN contains(question, 'Enrollment') THEN 'enrollment'

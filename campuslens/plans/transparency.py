@@ -47,7 +47,7 @@ def program_transparency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return program_transparency(t.term_enrollments, t.uploaded_lists)
 
 
-# Reference SQL (DuckDB), used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 PROGRAM_TRANSPARENCY_SQL = f"""
 WITH p AS (SELECT DISTINCT maj_cip AS cip_code, {_sql.strip('maj_desc')} AS program, maj_degree AS credential
            FROM term_enrollments

@@ -124,7 +124,7 @@ def stream_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_error_counts(spark, data_dir, f"{out}/parts", f"{out}/checkpoint", glob="error_rows.parquet")
 
 
-# Reference SQL (DuckDB) for the final results of the streams, used by the tests.
+# Expected-result SQL (DuckDB) for the final results of the streams, used by the tests.
 STREAM_CURRENT_ENROLLMENT_SQL = """
 SELECT * FROM term_enrollments
 WHERE student_id IS NOT NULL AND term_code IS NOT NULL AND snapshot IS NOT NULL
