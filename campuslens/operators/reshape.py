@@ -42,7 +42,9 @@ def spread_repeats(df: DataFrame, keys: Sequence[str], value: str, order_by: Seq
     ``max_repeats`` fixes the width of the result (the number of output
     columns), not the rows kept: a key with more values raises an error.
     """
-    numbered = df.withColumn("__n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    # keeping at most max_repeats + 1 numbered rows lets Spark trim each key before the shuffle
+    numbered = (df.withColumn("__n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+                .filter(F.col("__n") <= max_repeats + 1))
     guard = F.when(F.max("__n") > max_repeats, F.raise_error(F.lit(f"more than {max_repeats} values of {value}")))
     wide = numbered.groupBy(*keys).agg(
         guard.alias("__guard"),

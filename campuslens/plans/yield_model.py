@@ -71,10 +71,15 @@ def yield_pipeline() -> Pipeline:
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
+def fit_yield_model(features: DataFrame) -> PipelineModel:
+    """Fit the pipeline on the training split (the held-out fifth is never seen)."""
+    return yield_pipeline().fit(holdout(features)[0])
+
+
 def train_yield_model(features: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on the training split; return the model and its held-out area under the ROC curve."""
-    train, test = holdout(features)
-    model = yield_pipeline().fit(train)
+    test = holdout(features)[1]
+    model = fit_yield_model(features)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(test))
     return model, auc
@@ -83,7 +88,7 @@ def train_yield_model(features: DataFrame) -> tuple[PipelineModel, float]:
 def enrollment_yield_model(applications: DataFrame) -> DataFrame:
     """Every offered application with its enrolment probability and whether it was held out."""
     features = application_features(applications)
-    model, _ = train_yield_model(features)
+    model = fit_yield_model(features)
     bucket = F.pmod(F.xxhash64("application_id"), F.lit(HOLDOUT_BUCKETS))
     scored = model.transform(features)
     return scored.select("application_id", "student_id", "application_term",
