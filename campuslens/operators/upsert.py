@@ -65,8 +65,13 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
         return False
     stage = f"{table_path}/_staging/{int(batch_id):012d}"
     if not _exists(spark, f"{stage}/_SUCCESS"):
-        incoming = latest_rows(batch.select(*schema.fieldNames()), keys, order_col)
-        parts = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
+        rows = batch.select(*schema.fieldNames())
+        incoming = latest_rows(rows, keys, order_col)
+        keyed = F.lit(True)
+        for k in keys:
+            keyed = keyed & F.col(k).isNotNull()
+        # touched partitions straight from the batch rows (an aggregate; no survivorship pass needed)
+        parts = [tuple(r) for r in rows.filter(keyed).select(*partition_by).distinct().collect()]
         if not parts:
             _mark(spark, f"{table_path}/_commits/{int(batch_id):012d}")
             return True
