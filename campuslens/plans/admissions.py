@@ -105,6 +105,17 @@ def applicant_profile(applications: DataFrame) -> DataFrame:
 
 def scores_by_major(degrees_conferred: DataFrame, applications: DataFrame) -> DataFrame:
     """Mean whole-number test score per graduate major and (renamed) component."""
+    return (major_scores(degrees_conferred, applications)
+            .groupBy("major", "test_component")
+            .agg(F.avg("score").alias("mean_score"), F.count_distinct("student_id").alias("n_students")))
+
+
+# Test components reported as columns of the wide score table, after renaming.
+SCORE_COMPONENTS = ("ERWS", "MTSS", "COMP", "READ", "ENGL", "QUAN")
+
+
+def major_scores(degrees_conferred: DataFrame, applications: DataFrame) -> DataFrame:
+    """(major, student_id, export_row, test_component, score): whole-number scores of graduates, renamed."""
     majors = (degrees_conferred.select("student_id", strip_text("major_desc").alias("major"))
               .dropna().distinct())
     scores = (export_rows(applications)
@@ -113,9 +124,15 @@ def scores_by_major(degrees_conferred: DataFrame, applications: DataFrame) -> Da
                       recode("test_component", COMPONENT_RENAMES).alias("test_component"),
                       whole_number("score").alias("score"))
               .filter(F.col("score").isNotNull()))
-    return (majors.join(scores, "student_id")
-            .groupBy("major", "test_component")
-            .agg(F.avg("score").alias("mean_score"), F.count_distinct("student_id").alias("n_students")))
+    return majors.join(scores, "student_id")
+
+
+def scores_pivot_by_major(degrees_conferred: DataFrame, applications: DataFrame,
+                          components=SCORE_COMPONENTS) -> DataFrame:
+    """Mean score per graduate major, one column per test component (null where none)."""
+    from ..operators.reshape import pivot_mean
+    return pivot_mean(major_scores(degrees_conferred, applications), ["major"], "test_component", "score",
+                      list(components))
 
 
 def enrolled_admits(applications: DataFrame, term_enrollments: DataFrame) -> DataFrame:
@@ -174,6 +191,11 @@ def scores_by_major_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_by_major(t.degrees_conferred, t.applications)
 
 
+def scores_pivot_by_major_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores_pivot_by_major(t.degrees_conferred, t.applications)
+
+
 def enrolled_admits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return enrolled_admits(t.applications, t.term_enrollments)
@@ -259,3 +281,18 @@ k AS (SELECT student_id, expected_grad_term, primary_program FROM term_enrollmen
 SELECT a.application_term, a.degree_level, a.program_code, k.expected_grad_term, k.primary_program
 FROM a JOIN k USING (student_id)
 """
+
+SCORES_PIVOT_BY_MAJOR_SQL = f"""
+WITH m AS (SELECT DISTINCT student_id, {_S('major_desc')} AS major FROM degrees_conferred
+           WHERE student_id IS NOT NULL AND major_desc IS NOT NULL),
+s AS (SELECT student_id,
+             CASE test_component WHEN 'VERB' THEN 'ERWS' WHEN 'MATH' THEN 'MTSS' ELSE test_component END AS c,
+             {_WHOLE} AS score
+      FROM {_DEDUP} WHERE student_id IS NOT NULL AND test_component <> '-'),
+j AS (SELECT major, c, score FROM m JOIN s USING (student_id) WHERE score IS NOT NULL)
+SELECT major, avg(score) FILTER (WHERE c = 'ERWS') AS ERWS, avg(score) FILTER (WHERE c = 'MTSS') AS MTSS,
+       avg(score) FILTER (WHERE c = 'COMP') AS COMP, avg(score) FILTER (WHERE c = 'READ') AS READ,
+       avg(score) FILTER (WHERE c = 'ENGL') AS ENGL, avg(score) FILTER (WHERE c = 'QUAN') AS QUAN
+FROM (SELECT DISTINCT major FROM m) ms LEFT JOIN j USING (major) GROUP BY major
+HAVING count(j.score) > 0
+"""

@@ -124,6 +124,18 @@ def error_section_status(error_rows: DataFrame, old: str = OLD_TAG, new: str = N
             .select("err_code", status.alias("status"), "assigned_to", "rows_old", "rows_new"))
 
 
+def error_change_summary(error_rows: DataFrame, old: str = OLD_TAG, new: str = NEW_TAG) -> DataFrame:
+    """Cover-sheet line per error code: status, assignee, counts and a summary sentence."""
+    from ..operators.columns import format_summary, section_name, thousands
+    counts = error_change_counts(error_rows, old, new)
+    status = error_section_status(error_rows, old, new).select("err_code", "status", "assigned_to")
+    out = status.join(counts, "err_code")
+    sentence = format_summary("%s new, %s persisting and %s resolved rows",
+                              thousands(F.col("new")), thousands(F.col("persisting")), thousands(F.col("gone")))
+    return out.select(section_name(F.col("err_code")).alias("section"), "err_code", "status", "assigned_to",
+                      "gone", "persisting", "new", sentence.alias("summary"))
+
+
 def carry_annotations(error_rows: DataFrame, newest: str = NEW_TAG) -> DataFrame:
     """Rows of the newest download with comments and the latest assignee of earlier downloads."""
     earlier = error_rows.filter((F.col("download_tag") < newest) & F.col("socsec1").isNotNull())
@@ -163,6 +175,10 @@ def error_section_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_section_status(Tables(spark, data_dir).error_rows)
 
 
+def error_change_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_change_summary(Tables(spark, data_dir).error_rows)
+
+
 def carry_annotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_annotations(Tables(spark, data_dir).error_rows)
 
@@ -238,3 +254,16 @@ FROM error_rows r LEFT JOIN c ON c.err_code = r.err_code AND c.socsec1 = r.socse
 LEFT JOIN a ON a.err_code = r.err_code AND a.socsec1 = r.socsec1
 WHERE r.download_tag = '2024-12-02'
 """
+
+ERROR_CHANGE_SUMMARY_SQL = f"""
+WITH {_PRESENCE},
+c AS (SELECT err_code, count(*) FILTER (WHERE o AND NOT n) AS gone, count(*) FILTER (WHERE o AND n) AS persisting,
+             count(*) FILTER (WHERE n AND NOT o) AS new FROM p GROUP BY 1),
+a AS (SELECT err_code, assigned_to FROM error_rows WHERE download_tag = '2024-11-04' AND assigned_to IS NOT NULL
+      GROUP BY err_code, assigned_to QUALIFY row_number() OVER (PARTITION BY err_code ORDER BY count(*) DESC, assigned_to) = 1)
+SELECT substr(c.err_code, 1, 31) AS section, c.err_code,
+       CASE WHEN persisting + new = 0 THEN 'Complete' WHEN persisting + gone = 0 THEN 'New Error'
+            ELSE 'Recurring error' END AS status, a.assigned_to, gone, persisting, new,
+       format('{{:,}} new, {{:,}} persisting and {{:,}} resolved rows', new, persisting, gone) AS summary
+FROM c LEFT JOIN a USING (err_code)
+"""
