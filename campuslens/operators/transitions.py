@@ -45,7 +45,8 @@ def transition_matrix(pairs: DataFrame, levels: Sequence[str], from_col: str = "
     counts = (pairs.groupBy(F.col(from_col).alias(fa), F.col(to_col).alias(ta))
               .agg(F.count(F.lit(1)).alias(count_name)))
     grid = level_grid(spark, levels, fa, ta)
-    return (F.broadcast(grid).join(counts, [fa, ta], "left")
+    # counts has at most len(levels)**2 rows: a proven bound, so it is the broadcast side
+    return (grid.join(F.broadcast(counts), [fa, ta], "left")
             .select(fa, ta, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)))
 
 
@@ -73,7 +74,8 @@ def net_movement(pairs: DataFrame, levels: Sequence[str], name: str = "band") ->
         F.struct(F.col("after").alias(name), F.lit(False).alias("is_before")))).alias("s")).select("s.*")
     counts = sides.groupBy(name).agg(F.count_if("is_before").alias("before"),
                                      F.count_if(~F.col("is_before")).alias("after"))
-    out = F.broadcast(level_list(spark, levels, name)).join(counts, name, "left")
+    # at most one count row per level
+    out = level_list(spark, levels, name).join(F.broadcast(counts), name, "left")
     b = F.coalesce(F.col("before"), F.lit(0)).cast("bigint")
     a = F.coalesce(F.col("after"), F.lit(0)).cast("bigint")
     return out.select(name, b.alias("before"), a.alias("after"), (a - b).alias("net"))

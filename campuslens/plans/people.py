@@ -171,7 +171,8 @@ def cross_list_overlap(uploaded_lists: DataFrame, students: DataFrame, kinds=ROS
     ordered = sorted(kinds)
     pairs = [(x, y) for i, x in enumerate(ordered) for y in ordered[i:]]
     grid = spark.createDataFrame(pairs, "kind_a string, kind_b string")
-    return (F.broadcast(grid).join(counts, ["kind_a", "kind_b"], "left")
+    # at most one count row per pair of kinds
+    return (grid.join(F.broadcast(counts), ["kind_a", "kind_b"], "left")
             .select("kind_a", "kind_b", F.coalesce("students", F.lit(0)).cast("bigint").alias("students")))
 
 

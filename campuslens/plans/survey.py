@@ -230,12 +230,14 @@ def graduate_survey_answers(survey_questions: DataFrame, term_enrollments: DataF
     in_country = is_(F.col("country_key") == F.col("q_country"))
     offer = (is_(~F.col("q_offered") | (F.col("offer_flag") == 1))
              & is_(~F.col("q_declined") | (F.col("offer_flag") == 0)))
-    # the question table is small and fixed; cells are bounded by the dimensions' value counts
-    matched = F.broadcast(qs).join(cells, "dataset", "left")
+    # the question table is small and fixed, so it is broadcast; the population filters are part
+    # of the join condition, so only matching (cell, question) pairs are emitted
+    q = qs.withColumnRenamed("dataset", "q_dataset")
+    matched = cells.join(F.broadcast(q), (F.col("dataset") == F.col("q_dataset")) & pre, "inner")
     sums = matched.groupBy("question_id").agg(
-        F.sum(F.when(pre & in_country, F.col("students")).otherwise(0)).alias("with_country"),
-        F.sum(F.when(pre & in_country & offer, F.col("students")).otherwise(0)).alias("n_country"),
-        F.sum(F.when(pre & offer, F.col("students")).otherwise(0)).alias("n_all"))
+        F.sum(F.when(in_country, F.col("students")).otherwise(0)).alias("with_country"),
+        F.sum(F.when(in_country & offer, F.col("students")).otherwise(0)).alias("n_country"),
+        F.sum(F.when(offer, F.col("students")).otherwise(0)).alias("n_all"))
     a = qs.join(sums, "question_id", "left")
     absent = F.col("has_country") & (F.coalesce(F.col("with_country"), F.lit(0)) == 0)
     country_applied = F.col("has_country") & ~absent
