@@ -25,13 +25,47 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MB) -> dict:
+    """Settings sized for a cluster reading ``input_bytes`` with ``total_cores`` task slots.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (at least two per core) and adaptive execution coalesces them down
+    to the advisory size, so a partition fits comfortably in executor memory;
+    scans split files at twice that size.  Skew splitting triggers on
+    partitions five times the advisory size.  Automatic broadcasts stay
+    capped at 64 MB (Spark measures the side before broadcasting).  Streaming
+    state lives in RocksDB, off the JVM heap.
+    """
+    partitions = max(2 * total_cores, min(200_000, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(5 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "campuslens", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings every job here assumes."""
+                  app_name: str = "campuslens", extra: dict | None = None,
+                  input_bytes: int | None = None, total_cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings every job here assumes.
+
+    Pass ``input_bytes`` and ``total_cores`` on a cluster to size shuffles and
+    scans with :func:`scale_settings`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and total_cores:
+        conf.update(scale_settings(input_bytes, total_cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
