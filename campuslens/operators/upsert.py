@@ -7,49 +7,31 @@ batch rewrites only the partitions the batch touches:
    are not merged);
 2. those partitions of the current table are read (partition pruning),
    unioned with the batch and reduced again;
-3. the result is written to a staging table under ``_staging/batch=<id>``,
-   which cuts the lineage to the partitions about to be replaced;
+3. the result is written to a staging folder unique to this attempt, which
+   cuts the lineage to the partitions about to be replaced, and the staging
+   is committed with a marker;
 4. the staged rows replace their partitions (dynamic partition overwrite);
-5. the batch id is recorded under ``_commits``.
+5. the batch id is committed under ``_commits``.
 
 Keeping the latest row is commutative, associative and idempotent, so any
 order or grouping of batches, and any repeat, gives the same table.  A
-restart skips committed batch ids and finishes a staged but uncommitted
-batch from its staging table.  Folders starting with '_' are invisible to
-Parquet readers of the table.
+restart skips committed batch ids and finishes a batch whose staging was
+committed from that staging; an uncommitted staging attempt is simply never
+read.  Folders starting with '_' are invisible to readers of the table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..sources import commits
 from .dedupe import keep_latest
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (through Hadoop, so any shared file system works)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
-
-
-def committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
-    return _exists(spark, f"{table_path}/_commits/{int(batch_id):012d}")
-
-
 def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_ts") -> DataFrame:
     keyed = df
     for k in keys:
@@ -61,10 +43,14 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
                  keys: Sequence[str], partition_by: Sequence[str], order_col: str = "loaded_ts") -> bool:
     """Merge one delivery batch; returns False when the batch id was already committed."""
     spark = batch.sparkSession
-    if committed(spark, table_path, batch_id):
+    merged_batches = commits.committed(spark, table_path)
+    if batch_id in merged_batches:
         return False
-    stage = f"{table_path}/_staging/{int(batch_id):012d}"
-    if not _exists(spark, f"{stage}/_SUCCESS"):
+    staging_root = f"{table_path}/_staging"
+    staged = commits.committed(spark, staging_root)
+    if batch_id in staged:
+        stage = f"{staging_root}/{int(batch_id):012d}/{staged[batch_id]}"
+    else:
         rows = batch.select(*schema.fieldNames())
         incoming = latest_rows(rows, keys, order_col)
         keyed = F.lit(True)
@@ -73,10 +59,10 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
         # touched partitions straight from the batch rows (an aggregate; no survivorship pass needed)
         parts = [tuple(r) for r in rows.filter(keyed).select(*partition_by).distinct().collect()]
         if not parts:
-            _mark(spark, f"{table_path}/_commits/{int(batch_id):012d}")
+            commits.commit(spark, table_path, batch_id, "empty")
             return True
         merged = incoming
-        if _exists(spark, f"{table_path}/_commits"):
+        if merged_batches:
             touched = F.lit(False)
             for values in parts:
                 cond = F.lit(True)
@@ -85,23 +71,16 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
                 touched = touched | cond
             current = spark.read.schema(schema).parquet(table_path).filter(touched)
             merged = latest_rows(current.unionByName(incoming), keys, order_col)
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        attempt = commits.new_attempt()
+        stage = f"{staging_root}/{int(batch_id):012d}/{attempt}"
+        merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(stage)
+        commits.commit(spark, staging_root, batch_id, attempt)
+    staged_rows = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
+    (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table_path))
-    _mark(spark, f"{table_path}/_commits/{int(batch_id):012d}")
+    commits.commit(spark, table_path, batch_id, "merged")
     return True
 
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    p = local_path(path)
-    if p.startswith("/"):
-        os.makedirs(p, exist_ok=True)

@@ -7,8 +7,9 @@ The complete result, one row per term and level, is rewritten each batch.
 
 Error counts need raw row counts next to distinct counts, which one streaming
 aggregate cannot give; each micro-batch instead writes its partial
-aggregates to folders keyed by batch id (a replayed batch overwrites its own
-folder), and the counts are aggregated over all batches when read.
+aggregates to a folder unique to the attempt and commits it with a marker (a
+replayed batch that was committed is skipped), and the counts are aggregated
+over the committed attempts when read.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..plans.errors import IDENTITY
+from ..sources import commits
 from ..session import work_dir
 from ..sources.schemas import APPLICATIONS, ERROR_ROWS
 from .sources import delivery_stream, run_available
@@ -55,7 +57,11 @@ def start_applicant_counts(applications: DataFrame, result_path: str, checkpoint
     counts = count_facts(facts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        if batch_id in commits.committed(batch.sparkSession, result_path):
+            return
+        attempt = commits.new_attempt()
+        batch.write.mode("errorifexists").parquet(f"{result_path}/{int(batch_id):012d}/{attempt}")
+        commits.commit(batch.sparkSession, result_path, batch_id, attempt)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -65,7 +71,16 @@ def stream_applicant_counts(spark: SparkSession, folder: str, result_path: str,
                             glob: str | None = None) -> DataFrame:
     stream = delivery_stream(spark, folder, APPLICATIONS, glob, max_files_per_trigger=1)
     run_available(start_applicant_counts(stream, result_path, checkpoint))
-    return spark.read.schema(APPLICANT_COUNTS).parquet(result_path)
+    return read_applicant_counts(spark, result_path)
+
+
+def read_applicant_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The complete result of the latest committed batch."""
+    done = commits.committed(spark, result_path)
+    if not done:
+        return spark.createDataFrame([], APPLICANT_COUNTS)
+    last = max(done)
+    return spark.read.schema(APPLICANT_COUNTS).parquet(f"{result_path}/{last:012d}/{done[last]}")
 
 
 def error_batch_parts(batch: DataFrame) -> dict[str, DataFrame]:
@@ -79,23 +94,37 @@ def error_batch_parts(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_error_batch(batch: DataFrame, base: str, batch_id: int) -> None:
+    """Write a batch's partial aggregates once: a committed batch id is skipped on replay."""
+    spark = batch.sparkSession
+    if batch_id in commits.committed(spark, base):
+        return
+    attempt = commits.new_attempt()
     for name, part in error_batch_parts(batch).items():
-        part.write.mode("overwrite").parquet(f"{base}/{name}/batch={int(batch_id)}")
+        part.write.mode("errorifexists").parquet(f"{base}/{name}/batch={int(batch_id)}/attempt={attempt}")
+    commits.commit(spark, base, batch_id, attempt)
 
 
 def read_error_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts over the committed attempt of every batch (uncommitted attempts are ignored)."""
     key = ["download_tag", "err_code"]
-    rows_schema = StructType([ERROR_ROWS["download_tag"], ERROR_ROWS["err_code"],
-                              StructField("rows", LongType()), StructField("batch", LongType())])
-    ident_schema = StructType([ERROR_ROWS["download_tag"], *[ERROR_ROWS[c] for c in IDENTITY],
-                               StructField("batch", LongType())])
-    stud_schema = StructType([ERROR_ROWS["download_tag"], ERROR_ROWS["err_code"], ERROR_ROWS["socsec1"],
-                              StructField("batch", LongType())])
-    rows = spark.read.schema(rows_schema).parquet(f"{base}/rows").groupBy(*key).agg(F.sum("rows").alias("rows"))
-    idents = (spark.read.schema(ident_schema).parquet(f"{base}/identities").drop("batch").distinct()
+    done = commits.committed(spark, base)
+    part_cols = [StructField("batch", LongType()), StructField("attempt", StringType())]
+    live = spark.createDataFrame(list(done.items()), StructType(part_cols))
+
+    def read(name: str, fields) -> DataFrame:
+        schema = StructType([*fields, *part_cols])
+        if not done:
+            return spark.createDataFrame([], schema).drop("batch", "attempt")
+        # one row per committed batch: bounded by the number of batches, so it is broadcast
+        return (spark.read.schema(schema).parquet(f"{base}/{name}")
+                .join(F.broadcast(live), ["batch", "attempt"], "left_semi").drop("batch", "attempt"))
+
+    rows = read("rows", [ERROR_ROWS["download_tag"], ERROR_ROWS["err_code"], StructField("rows", LongType())]) \
+        .groupBy(*key).agg(F.sum("rows").alias("rows"))
+    idents = (read("identities", [ERROR_ROWS["download_tag"], *[ERROR_ROWS[c] for c in IDENTITY]]).distinct()
               .groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows")))
-    studs = (spark.read.schema(stud_schema).parquet(f"{base}/students").drop("batch").distinct()
-             .groupBy(*key).agg(F.count(F.lit(1)).alias("students")))
+    studs = (read("students", [ERROR_ROWS["download_tag"], ERROR_ROWS["err_code"], ERROR_ROWS["socsec1"]])
+             .distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("students")))
     out = rows.join(idents, key, "left").join(studs, key, "left")
     return out.select(*key, "rows", F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
                       F.coalesce("students", F.lit(0)).alias("students"))

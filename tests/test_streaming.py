@@ -64,6 +64,9 @@ def test_error_counts_stream_replay_is_idempotent(spark, data_dirs):
     batch = spark.read.schema(ERROR_ROWS).parquet(os.path.join(d, "error_rows.parquet"))
     counts.write_error_batch(batch, f"{work}/p", 0)
     assert_same(counts.read_error_counts(spark, f"{work}/p"), d, counts.STREAM_ERROR_COUNTS_SQL)
+    # an attempt that was written but never committed is ignored
+    counts.error_batch_parts(batch)["rows"].write.parquet(f"{work}/p/rows/batch=0/attempt=abandoned")
+    assert_same(counts.read_error_counts(spark, f"{work}/p"), d, counts.STREAM_ERROR_COUNTS_SQL)
 
 
 def test_schemas_match_tables(data_dirs):
