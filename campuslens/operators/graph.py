@@ -1,12 +1,16 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Min-label propagation: every node starts labelled with itself; each round a
-node takes the smallest label among itself and its neighbours.  Labels only
-decrease, so the loop stops when a round changes nothing, after as many
-rounds as the longest shortest path in a component.  Each round is a join
-of the edges with the labels and a min aggregate (partial on the map side,
-so a node with a huge number of edges is cheap); the labels are checkpointed
-to the shared checkpoint folder every round so the plan does not grow.
+Min-label propagation with pointer jumping: every node starts labelled with
+itself; each round a node takes the smallest label among itself and its
+neighbours, then jumps to its label's label.  A label is always a node of
+the same component with a smaller key, so labels only decrease and end at
+the component's smallest node; the jump roughly halves the remaining
+distance each round, so long chains need about logarithmically many rounds
+instead of one per hop.  Each round is a join of the edges with the labels,
+a min aggregate (partial on the map side, so a node with a huge number of
+edges is cheap) and a join of labels with themselves; the labels are
+checkpointed to the shared checkpoint folder every round so the plan does
+not grow.
 """
 
 from __future__ import annotations
@@ -31,9 +35,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy("a").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
+        stepped = (labels.join(offers.withColumnRenamed("a", "node"), "node", "left")
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        updated = (stepped.join(parents, "label", "left")
+                   .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+                   .withColumn("changed", F.col("label") < F.col("old")).drop("old")
                    .checkpoint())
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():

@@ -50,3 +50,13 @@ def test_clusters_small_case(spark):
     assert got[("socsec1", "900")] == 3 and got[("login", "qq2")] == 9
     assert got[("student_id", "11")] == 11 and got[("email", "nobody@x.org")] is None
     assert got[("socsec1", "901")] is None
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from campuslens.operators.graph import connected_components
+    n = 200
+    keys = [f"n{i:04d}" for i in range(n)]
+    nodes = spark.createDataFrame([(k,) for k in keys], "node string")
+    edges = spark.createDataFrame([(keys[i], keys[i + 1]) for i in range(n - 1)], "a string, b string")
+    out = dict(rows_of(connected_components(nodes, edges, max_rounds=20)))
+    assert set(out.values()) == {"n0000"} and len(out) == n
