@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import is_blank, strip_text
+from ..functions.text import fold_punctuation, is_blank, recode, strip_text
 from ..operators.dedupe import duplicate_report, first_present_group, keep_first, keep_latest
+from ..operators.profile import frequency
 from ..sources.tables import Tables
 from . import _sql
 
@@ -201,8 +202,8 @@ COUNTRY_VARIANTS = {
 }
 
 
-def unify_country(c) -> "F.Column":
-    from ..functions.text import fold_punctuation, recode
+def unify_country(c) -> F.Column:
+    """Stripped citizenship country with apostrophes folded and name variants unified."""
     return recode(fold_punctuation(strip_text(c)), COUNTRY_VARIANTS)
 
 
@@ -218,7 +219,6 @@ def international_by_country(term_enrollments: DataFrame, students: DataFrame) -
 def column_frequency(term_enrollments: DataFrame, students: DataFrame, term_code: int = 1248,
                      dropna: bool = False) -> DataFrame:
     """Count and percent of each race label among distinct CENSUS students of a term."""
-    from ..operators.profile import frequency
     ids = census(term_enrollments, term_code).select("student_id").dropna().distinct()
     people = ids.join(students.select("student_id", "race_ethnicity"), "student_id", "left")
     return frequency(people, "race_ethnicity", dropna=dropna)

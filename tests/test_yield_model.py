@@ -1,7 +1,6 @@
 import math
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from campuslens.plans import yield_model as ym
 from campuslens.sources.schemas import APPLICATIONS
