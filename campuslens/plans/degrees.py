@@ -83,13 +83,13 @@ def program_review_metrics(term_enrollments: DataFrame, degrees_conferred: DataF
                 .agg(F.coalesce(F.max("t"), F.lit(False)).alias("transfer")))
     awarded = (degrees_conferred.select("student_id", "degree_level", F.col("completion_term_desc").alias("term"))
                .dropna().distinct())
-    timed = (degrees_conferred.filter((F.col("degree_level") == time_level)
-                                      & F.col("time_to_degree_years").isNotNull()
+    # every recipient group of the timed level gets both time metrics; 0 when no award has a time
+    timed = (degrees_conferred.filter((F.col("degree_level") == time_level) & F.col("student_id").isNotNull()
                                       & F.col("completion_term_desc").isNotNull())
              .groupBy("degree_level", F.col("completion_term_desc").alias("term"))
-             .agg(F.avg("time_to_degree_years").alias("avg_time_to_degree"),
-                  F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY time_to_degree_years)")
-                  .alias("median_time_to_degree")))
+             .agg(F.coalesce(F.avg("time_to_degree_years"), F.lit(0.0)).alias("avg_time_to_degree"),
+                  F.coalesce(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY time_to_degree_years)"),
+                             F.lit(0.0)).alias("median_time_to_degree")))
     times = timed.select(F.lit("degree recipients").alias("population"), "degree_level", "term",
                          F.stack(F.lit(2), F.lit("avg_time_to_degree"), F.col("avg_time_to_degree"),
                                  F.lit("median_time_to_degree"), F.col("median_time_to_degree"))
@@ -151,9 +151,9 @@ c AS (SELECT population, degree_level, term,
         CAST(count(*) FILTER (WHERE s.low_income = 'Y') AS DOUBLE) AS low_income
       FROM p LEFT JOIN students s USING (student_id) GROUP BY 1, 2, 3),
 t AS (SELECT 'degree recipients' AS population, degree_level, completion_term_desc AS term,
-             avg(time_to_degree_years) AS avg_time_to_degree,
-             quantile_disc(time_to_degree_years, 0.5) AS median_time_to_degree
-      FROM degrees_conferred WHERE degree_level = 'DOCT' AND time_to_degree_years IS NOT NULL
+             coalesce(avg(time_to_degree_years), 0) AS avg_time_to_degree,
+             coalesce(quantile_disc(time_to_degree_years, 0.5), 0) AS median_time_to_degree
+      FROM degrees_conferred WHERE degree_level = 'DOCT' AND student_id IS NOT NULL
         AND completion_term_desc IS NOT NULL GROUP BY 1, 2, 3),
 l AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (value FOR metric IN ("count", female, international, minority,
         first_generation, transfer, low_income))

@@ -31,3 +31,15 @@ def test_lower_middle_median(spark):
     out = {r[3]: r[4] for r in rows_of(degrees.program_review_metrics(te, deg, st))}
     assert out["median_time_to_degree"] == 4.0 and out["avg_time_to_degree"] == 4.5
     assert out["count"] == 1 and out["female"] == 1 and out["transfer"] is None
+
+
+def test_time_metrics_zero_without_times(spark):
+    deg = spark.createDataFrame([(1, 7, "DOCT", "2024 Spring", None)],
+                                "award_id long, student_id long, degree_level string, "
+                                "completion_term_desc string, time_to_degree_years double")
+    te = spark.createDataFrame([], "student_id long, snapshot string, primary_degree_level string, "
+                                   "term_desc string, new_return_status string")
+    st = spark.createDataFrame([], "student_id long, gender string, race_ethnicity string, "
+                                   "first_generation string, low_income string")
+    out = {r[3]: r[4] for r in rows_of(degrees.program_review_metrics(te, deg, st))}
+    assert out["avg_time_to_degree"] == 0.0 and out["median_time_to_degree"] == 0.0 and out["count"] == 1
