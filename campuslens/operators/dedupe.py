@@ -32,16 +32,18 @@ def keep_latest(df: DataFrame, keys: Sequence[str], ts_cols: Sequence[str]) -> D
     return keep_first(df, keys, [F.col(c).desc_nulls_last() for c in ts_cols])
 
 
-def keep_by_priority(df: DataFrame, keys: Sequence[str],
-                     priorities: Sequence[tuple[str, Sequence]],
+def keep_by_priority(df: DataFrame, keys: Sequence[str], priorities: Sequence[tuple],
                      tie_break: Sequence[Column] = ()) -> DataFrame:
     """Survivor chosen by ordered categories, e.g. enrolled, then highest level, then offered.
 
-    Each priority is ``(column, values in preferred order)``; unlisted values rank
-    after listed ones and nulls last.
+    Each priority is ``(column, values in preferred order)`` or
+    ``(column, values, null_with_unknown)``; unlisted values rank after listed
+    ones and nulls last (or tied with unlisted values).  ``tie_break`` should
+    end in a unique column so the survivor is deterministic.
     """
-    order = [category_rank(c, levels).asc() for c, levels in priorities] + list(tie_break)
-    return keep_first(df, keys, order)
+    order = [category_rank(p[0], p[1], null_with_unknown=bool(p[2]) if len(p) > 2 else False).asc()
+             for p in priorities]
+    return keep_first(df, keys, order + list(tie_break))
 
 
 def occurrence(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.categories import DEGREE_PRIORITY, category_rank
+from ..functions.categories import DEGREE_PRIORITY
 from ..functions.numeric import whole_number
 from ..functions.terms import term_ordinal
 from ..functions.text import recode, strip_text
-from ..operators.dedupe import keep_first
+from ..operators.dedupe import keep_by_priority, keep_first
 from ..operators.reshape import pivot_mean
 from ..session import work_dir
 from ..sources.sinks import read_back, write_table
@@ -42,11 +42,11 @@ def admission_survivor(applications: DataFrame) -> DataFrame:
     """One record per student: enrolled first, then highest degree level, then offered."""
     rows = applications.filter(F.col("student_id").isNotNull()).select(
         "student_id", "application_id", "enrollment_flag", "degree_level", "offer_flag", "export_row")
-    return keep_first(rows, ["student_id"], [
-        category_rank("enrollment_flag", ("Y", "N"), null_with_unknown=True).asc(),
-        category_rank("degree_level", DEGREE_PRIORITY).asc(),
-        category_rank("offer_flag", (1, 0)).asc(),
-        F.col("export_row").asc()])
+    return keep_by_priority(rows, ["student_id"], [
+        ("enrollment_flag", ("Y", "N"), True),
+        ("degree_level", DEGREE_PRIORITY),
+        ("offer_flag", (1, 0)),
+    ], tie_break=[F.col("export_row").asc()])
 
 
 def interest_occurrence(applications: DataFrame) -> DataFrame:
