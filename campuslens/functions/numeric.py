@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col_, strip_text
@@ -37,3 +37,9 @@ def sum_or_zero(c: str | Column) -> Column:
 def fte(full: str | Column, part: str | Column) -> Column:
     """Full-time equivalent: full-time plus one third of part-time."""
     return col_(full) + col_(part) / F.lit(3.0)
+
+
+def round_numeric(df: DataFrame, digits: int = 2) -> DataFrame:
+    """Round every floating-point column half-even to ``digits`` decimals; other columns unchanged."""
+    return df.select(*[round_half_even(F.col(f"`{c}`"), digits).alias(c) if t in ("double", "float")
+                       else F.col(f"`{c}`") for c, t in df.dtypes])

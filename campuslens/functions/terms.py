@@ -72,3 +72,8 @@ def academic_year_code_from_name(name: str | Column) -> Column:
     m = F.regexp_extract(n, r"(\d{2})(\d{2})-(\d{2})", 0)
     return F.when(m != "", F.concat(F.regexp_extract(n, r"\d{2}(\d{2})-(\d{2})", 1),
                                    F.regexp_extract(n, r"\d{2}(\d{2})-(\d{2})", 2)))
+
+
+def years_between(start_desc: str | Column, year: str | Column) -> Column:
+    """Year of a term description minus a year: '2024 Fall' and 2022 -> 2."""
+    return term_year(start_desc) - col_(year)

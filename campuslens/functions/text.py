@@ -119,3 +119,8 @@ def not_equal_keep_null(c: str | Column, value) -> Column:
 def not_in_keep_null(c: str | Column, values: Iterable) -> Column:
     """Negated membership that keeps null rows."""
     return ~F.coalesce(col_(c).isin(list(values)), F.lit(False))
+
+
+def part(c: str | Column, sep: str, n: int) -> Column:
+    """The n-th (1-based) piece of the text split on ``sep``; empty when there are fewer pieces."""
+    return F.split_part(col_(c), F.lit(sep), F.lit(n))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .dedupe import keep_first
@@ -76,3 +76,32 @@ def one_decimal_percent(c: Column) -> Column:
 def section_name(c: Column, limit: int = 31) -> Column:
     """Section (sheet) names are at most 31 characters."""
     return F.substring(c, 1, limit)
+
+
+def skip_rows(df: DataFrame, n: int, order_by: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Drop the first ``n`` rows (per ``by`` group) in ``order_by`` order, e.g. a blank or title row."""
+    w = Window.partitionBy(*by).orderBy(*order_by) if by else Window.orderBy(*order_by)
+    return df.withColumn("__pos", F.row_number().over(w)).filter(F.col("__pos") > n).drop("__pos")
+
+
+def skip_columns(df: DataFrame, k: int) -> DataFrame:
+    """Drop the first ``k`` columns by position."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns[k:]])
+
+
+def stack(frames: Mapping[str, DataFrame], tag_col: str = "source") -> DataFrame:
+    """Union by column name (absent columns null-filled), each row tagged with its frame's name."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn(tag_col, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def union_keys(frames: Sequence[tuple[DataFrame, str]], name: str = "key", distinct: bool = True) -> DataFrame:
+    """One key column gathered from several frames (each with its own column name), nulls dropped."""
+    out = None
+    for df, col in frames:
+        keys = df.select(F.col(f"`{col}`").alias(name)).dropna()
+        out = keys if out is None else out.union(keys)
+    return out.distinct() if distinct else out

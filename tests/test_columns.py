@@ -29,3 +29,33 @@ def test_transpose_and_formatting(spark):
                                            columns.one_decimal_percent(F.col("share"))),
                     columns.section_name(F.col("s"))).collect()[0]
     assert out[0] == "12,345 rows (12.3%)" and len(out[1]) == 31
+
+
+def test_skip_stack_and_union_keys(spark):
+    df = spark.createDataFrame([(1, "title", None), (2, "a", 1), (3, "b", 2)], "row_no long, x string, y long")
+    assert rows_of(columns.skip_rows(df, 1, [F.col("row_no")])) == [(2, "a", 1), (3, "b", 2)]
+    assert columns.skip_columns(df, 1).columns == ["x", "y"]
+    a = spark.createDataFrame([(1, "p")], "id long, p string")
+    b = spark.createDataFrame([(2, 5.0)], "id long, q double")
+    st = sorted(rows_of(columns.stack({"old": a, "new": b}, "version")), key=str)
+    assert st == sorted([(1, "p", "old", None), (2, None, "new", 5.0)], key=str)
+    keys = sorted(r[0] for r in rows_of(columns.union_keys([(a, "id"), (b, "id")], "student_id")))
+    assert keys == [1, 2]
+
+
+def test_part_years_between_and_round_numeric(spark):
+    from campuslens.functions import numeric, terms, text
+    df = spark.createDataFrame([("E1: bad value", "2024 Fall", 2022, 1.005, 3)], "s string, t string, y int, v double, n int")
+    out = df.select(text.part("s", ":", 1), terms.years_between("t", "y")).collect()[0]
+    assert tuple(out) == ("E1", 2)
+    assert rows_of(numeric.round_numeric(df.select("v", "n"), 2)) == [(1.0, 3)]
+
+
+def test_nth_table(spark):
+    from campuslens.sources.pages import first_table_rows
+    # made-up page with two tables
+    html = "<table><tr><td>a</td></tr></table><p>x</p><table><tr><th>h</th></tr><tr><td> v </td></tr></table>"
+    df = spark.createDataFrame([(html,)], "html string")
+    first, second, third = df.select(first_table_rows("html"), first_table_rows("html", 1),
+                                     first_table_rows("html", 2)).collect()[0]
+    assert first == [["a"]] and second == [["h"], ["v"]] and third == []
