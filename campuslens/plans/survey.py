@@ -253,8 +253,10 @@ def graduate_survey_answers(survey_questions: DataFrame, term_enrollments: DataF
               .when(~fired & ~F.col("total_phrase"), "unmatched")
               .otherwise("ok"))
     value = F.when(status == "zero", F.lit(0).cast("bigint")).when(status == "ok", count)
-    return a.select("question_id", "dataset", value.alias("value"),
-                    F.when(status == "zero", "ok").otherwise(status).alias("status"))
+    text = survey_questions.select("question_id", "section", "question")
+    return a.join(text, "question_id").select(
+        "question_id", "section", "question", "dataset", value.alias("value"),
+        F.when(status == "zero", "ok").otherwise(status).alias("status"))
 
 
 def question_dataset_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
