@@ -20,6 +20,7 @@ from ..functions.text import strip_text
 from ..operators.transitions import change_summary, net_movement, pair_periods, transition_matrix
 from ..sources.tables import Tables
 
+# The two fall terms compared by default.
 BEFORE_TERM = 1238
 AFTER_TERM = 1248
 

@@ -21,6 +21,7 @@ from ..sources.sinks import read_back, write_sections
 from ..sources.tables import Tables
 
 IDENTITY = ("err_code", "socsec1", "state_id", "field_values")
+# The two downloads compared by default: the previous and the newest.
 OLD_TAG = "2024-11-04"
 NEW_TAG = "2024-12-02"
 NOTE_SEPARATOR = " | "

@@ -18,10 +18,13 @@ from ..functions.text import strip_text
 from ..operators.dedupe import keep_first
 from ..sources.tables import Tables
 
+# The institution the peer comparisons are made for.
 HOME_INSTITUTION = "Blue Ridge State University"
+# Years of the staffing-ratio comparison.
 RATIO_YEARS = (2020, 2021, 2022, 2023, 2024)
 # Faculty ranks reported in the salary headers 'Average salary <rank> <year>'.
 SALARY_RANKS = ("Professor", "Associate Professor", "Assistant Professor", "Instructor", "All ranks")
+# Programme CIP codes of the landscape report (kinesiology and exercise physiology).
 LANDSCAPE_CIPS = ("31.0505", "26.0908")
 
 _FTE_HEADER = r"^(Full|Part)-time (employees|students) ([0-9]{4})$"

@@ -27,9 +27,13 @@ from ..operators.dedupe import keep_first
 from ..sources.tables import Tables
 from .admissions import admission_survivor
 
+# Term whose enrollment and admissions the survey counts.
 SURVEY_TERM = 1248
+# Levels counted for "master's and other" populations.
 MASTERS_AND_OTHER = ("MAST", "COS", "EDS", "CERT", "SP")
+# Gender codes counted by a "total" column.
 ALL_GENDERS = ("M", "F", "X", "U")
+# Attributes the records do not track; questions naming them are answered as untracked.
 UNTRACKED_WORDS = ("rural", "disability", "veteran", "first-generation")
 # Words marking a comma-separated part as a population description rather than a country.
 POPULATION_WORDS = ("student", "first-time", "full-time", "part-time", "master", "doct", "certificate")
