@@ -18,6 +18,7 @@ from ..sources.tables import Tables
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 # Races that do not count as minority in programme-review demographics.
 NON_MINORITY = ("White", "Nonresident Alien", "Unknown")
+# Count metrics of the programme review, in output order.
 REVIEW_METRICS = ("count", "female", "international", "minority", "first_generation", "transfer", "low_income")
 
 

@@ -24,6 +24,7 @@ from ..sources.schemas import ENROLLMENT_KEY, TERM_ENROLLMENTS
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import table_path
 
+# Valid snapshot names and the largest plausible credit load of a term.
 SNAPSHOTS = ("CENSUS", "END")
 MAX_UNITS = 40.0
 PARTITIONS = ("term_code", "snapshot")

@@ -21,6 +21,7 @@ from ..sources.sinks import read_back, write_table
 from ..sources.tables import Tables
 from . import _sql
 
+# Identifier columns left out of the student profile; demographic columns; roster kinds compared.
 PROFILE_EXCLUDED = ("student_id", "full_name", "updated_ts")
 DEMOGRAPHICS = ("gender", "race_ethnicity", "citizenship_country", "first_generation", "low_income")
 ROSTER_KINDS = ("council_roster", "residence_roster", "pathway")

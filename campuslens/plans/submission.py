@@ -23,6 +23,7 @@ from ..session import work_dir
 from ..sources.sinks import write_sections
 from ..sources.tables import Tables
 
+# First reporting year (academic year 2019-20) and the number of years submitted.
 FIRST_YEAR_CODE = 1920
 YEARS = 7
 
