@@ -43,3 +43,15 @@ def test_questionnaire_scans_do_not_grow_with_questions(spark, sf001):
                    if f"/{name}.parquet" in ln)
 
     assert scans(more) == scans(qs) > 0
+
+
+def test_no_cartesian_products_outside_the_catalogue_grids(spark, sf0001):
+    from campuslens.reports import catalogue
+    # the zero-filled grids are by definition the product of two distinct catalogues
+    allowed = {"major_migration_matrix", "pathway_major_matrix"}
+    offenders = []
+    for name, job in sorted(catalogue().items()):
+        plan = plan_of(job(spark, sf0001))
+        if ("CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan) and name not in allowed:
+            offenders.append(name)
+    assert offenders == []
