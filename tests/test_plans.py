@@ -45,13 +45,17 @@ def test_questionnaire_scans_do_not_grow_with_questions(spark, sf001):
     assert scans(more) == scans(qs) > 0
 
 
-def test_no_cartesian_products_outside_the_catalogue_grids(spark, sf0001):
+def test_no_cartesian_products_and_python_only_for_urls(spark, sf0001):
     from campuslens.reports import catalogue
     # the zero-filled grids are by definition the product of two distinct catalogues
-    allowed = {"major_migration_matrix", "pathway_major_matrix"}
-    offenders = []
+    grids = {"major_migration_matrix", "pathway_major_matrix"}
+    # relative-link resolution is the one per-row Python helper
+    url_jobs = {"link_extraction", "embedded_source_extraction"}
+    products, python = [], []
     for name, job in sorted(catalogue().items()):
         plan = plan_of(job(spark, sf0001))
-        if ("CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan) and name not in allowed:
-            offenders.append(name)
-    assert offenders == []
+        if ("CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan) and name not in grids:
+            products.append(name)
+        if ("EvalPython" in plan or "MapInPandas" in plan) and name not in url_jobs:
+            python.append(name)
+    assert products == [] and python == []
