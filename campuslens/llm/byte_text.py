@@ -12,7 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+#: Small enough for the processor's cache with all intermediate arrays.
+SLICE_BYTES = 1 << 18
+SLICE_ROWS = 1 << 16
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -39,7 +41,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + SLICE_ROWS, len(column))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 

@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 from .byte_text import text_slices
 
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 8
 WINDOW = 128
 STEP = WINDOW - max(WIDTHS) + 1
 UNKNOWN = "und"
@@ -56,6 +56,22 @@ class ByteConvNet:
             best.append(response.max(axis=1))
         return np.maximum(np.concatenate(best, axis=1) + self.bias, 0), np.concatenate(at, axis=1) if where else None
 
+    def pair_tables(self) -> list[np.ndarray]:
+        """The taps summed over every pair of bytes, so that a position takes five look-ups instead of nine."""
+        two, three, four = self.taps
+        return [(a[:, None] + b).reshape(-1, FILTERS) for a, b in (two, three[:2], four[:2], four[2:])]
+
+    def pooled_fast(self, windows: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+        """:meth:`pooled` by way of :meth:`pair_tables`; positions come first, for long inner loops."""
+        at = np.ascontiguousarray(windows.T)
+        pairs = at[:-1].astype(np.intp) << 8 | at[1:]
+        three = tables[1].take(pairs[:-1], axis=0)
+        three += self.taps[1][2].take(at[2:], axis=0)
+        four = tables[2].take(pairs[:-2], axis=0)
+        four += tables[3].take(pairs[2:], axis=0)
+        best = (tables[0].take(pairs, axis=0).max(axis=0), three.max(axis=0), four.max(axis=0))
+        return np.maximum(np.concatenate(best, axis=1) + self.bias, 0)
+
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         logits = pooled @ self.dense + self.dense_bias
         logits = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -92,12 +108,12 @@ class ByteConvNet:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(index of the language, its mean probability) of every whole text."""
-        chosen, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        chosen, score, tables = np.zeros(len(texts), np.int64), np.zeros(len(texts)), self.pair_tables()
         for first, data, offsets in text_slices(texts):
             sums = np.zeros((len(offsets) - 1, len(self.languages)))
             starts, owner, sizes = window_starts(offsets)
-            for part in np.split(np.arange(len(starts)), range(512, len(starts), 512)):
-                found = self.probabilities(self.pooled(cut(data, starts[part], sizes[part]))[0])
+            for part in np.split(np.arange(len(starts)), range(256, len(starts), 256)):
+                found = self.probabilities(self.pooled_fast(cut(data, starts[part], sizes[part]), tables))
                 np.add.at(sums, owner[part], found * sizes[part, None])
             rows = slice(first, first + len(sums))
             total = np.maximum(sums.sum(axis=1), 1e-9)
