@@ -2,10 +2,11 @@
 
 Texts with equal shingle sets are one class, and one text stands for it. Every
 coordinate of its signature, with the value there, is a term of an inverted
-index. Texts that agree in ``MATCHES`` of ``COORDINATES`` terms must share one
-of their ``COORDINATES - MATCHES + 1`` rarest, so only those are posted (the
-prefix); the long lists of common terms are never merged, but compared for
-the pairs found (the skipped part). The full shingle sets confirm every link.
+index, kept apart by size of the text. Texts that agree in ``MATCHES`` of
+``COORDINATES`` terms must share ``SHARED`` of their
+``COORDINATES - MATCHES + SHARED`` rarest, so only those are posted (the
+prefix); the long lists of common terms are never merged, but compared for the
+pairs found (the skipped part). The full shingle sets confirm every link.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from .storage import landed
 COORDINATES = 48
 #: Two texts with a similarity of 0.8 agree in fewer coordinates once in 100,000 times.
 MATCHES = 25
+#: Collisions within the posted terms that make a pair worth comparing.
+SHARED = 4
+#: Ratio between the sizes at the edges of a class.
+SIZE_CLASS = 0.5
 
 _RNG = np.random.default_rng(90210)
 FACTORS = _RNG.integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -48,11 +53,13 @@ def shingle_sets(texts: pa.Array, size: int):
         whole = np.array([int(mix(np.array([hash(tuple(words[begin[d]:begin[d] + count[d]].tolist())) & (2**64 - 1)],
                                            np.uint64))[0]) for d in short], np.uint64)
         shingles, docs = np.concatenate((shingles, whole)), np.concatenate((docs, short))
-        order = np.lexsort((shingles, docs))
-        shingles, docs = shingles[order], docs[order]
-        new = np.ones(len(docs), bool)
-        new[1:] = (docs[1:] != docs[:-1]) | (shingles[1:] != shingles[:-1])
-        yield first, shingles[new], running(np.bincount(docs[new], minlength=len(count)))
+        # The text in the upper 16 bits and 48 bits of the hash: one plain sort orders both.
+        keys = np.sort((docs.astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16)))
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        keys = keys[new]
+        yield (first, keys & np.uint64(2**48 - 1),
+               running(np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(count))))
 
 
 def signatures(size: int):
@@ -68,10 +75,11 @@ def signatures(size: int):
             if not len(rows):
                 continue
             begins = offsets[:-1][counts > 0]
-            digest[0, rows] = np.add.reduceat(mix(shingles + np.uint64(1)), begins)
-            digest[1, rows] = np.add.reduceat(mix(shingles ^ MASKS[0]), begins)
+            mixed = mix(shingles + np.uint64(1))
+            digest[0, rows] = np.add.reduceat(mixed, begins)
+            digest[1, rows] = np.add.reduceat(mix(mixed ^ MASKS[0]), begins)
             for j in range(COORDINATES):
-                least = np.minimum.reduceat((shingles ^ MASKS[j]) * FACTORS[j], begins) >> np.uint64(16)
+                least = np.minimum.reduceat((mixed ^ MASKS[j]) * FACTORS[j], begins) >> np.uint64(16)
                 terms[rows, j] = (least + (np.uint64(j) << np.uint64(48))).astype(np.int64)
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES, terms.ravel())
         return pa.StructArray.from_arrays([pa.array(n), *map(pa.array, digest.view(np.int64)), lists],
@@ -96,28 +104,48 @@ def shared_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(sets(a), sets(b))], pa.int64())
 
 
-def posted_terms(texts: DataFrame) -> DataFrame:
-    """(term, id, n): the rarest terms of every text, less those that no other text has."""
-    terms = texts.select("id", "n", F.explode("terms").alias("term"))
+def posted_terms(texts: DataFrame, percent: int) -> DataFrame:
+    """(term, id, n): the rarest terms of every text, less those that no text of similar size has.
+
+    A text near the upper edge of its size class is posted in the next one too.
+    """
+    level = lambda size: F.floor(F.log(size) / F.log(F.lit(1 / SIZE_CLASS))).cast("int")
+    classes = F.sequence(level(F.col("n")), level(F.col("n") * 100 / percent))
+    terms = (texts.select("id", "n", "terms", F.explode(classes).alias("level"))
+             .select("id", "n", "level", F.explode("terms").alias("term"))
+             .withColumn("term", F.xxhash64("term", "level")))
     common = terms.groupBy("term").agg(F.count("*").alias("texts")).filter("texts > 1")
-    prefix = COORDINATES - MATCHES + 1
-    shared = (terms.join(common, "term").groupBy("id", "n")
+    shared = (terms.join(common, "term").groupBy("id", "n", "level")
               .agg(F.sort_array(F.collect_list(F.struct("texts", "term"))).alias("terms")))
-    room = F.lit(prefix - COORDINATES) + F.size("terms")
-    return (shared.filter(room > 0).select("id", "n", F.explode(F.slice("terms", F.lit(1), room)).alias("t"))
+    room = F.lit(SHARED - MATCHES) + F.size("terms")
+    return (shared.filter(room >= SHARED).select("id", "n", F.explode(F.slice("terms", F.lit(1), room)).alias("t"))
             .select("t.term", "id", "n"))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree in enough coordinates and then in ``percent`` of their joint shingles."""
+def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Of the pairs (a, b), one row per collision, those that share ``percent`` of their joint shingles."""
     side = lambda df, name, *columns: df.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    often = pairs.groupBy("a", "b").count().filter(F.col("count") >= SHARED)
     matches = F.size(F.array_intersect("terms_a", "terms_b"))
-    near = landed(pairs.join(side(texts, "a", "terms"), "a").join(side(texts, "b", "terms"), "b")
+    near = landed(often.join(side(texts, "a", "terms"), "a").join(side(texts, "b", "terms"), "b")
                   .filter(matches >= MATCHES).select("a", "b"), "near-pairs")
+    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+                  .select("id", packed_shingles(shingle_words)("text").alias("shingles")), "shingle-sets")
+    size = lambda name: F.length(name) / 8
     shared = F.col("shared")
-    return (near.join(side(sets, "a", "n", "shingles"), "a").join(side(sets, "b", "n", "shingles"), "b")
-            .select("a", "b", "n_a", "n_b", shared_shingles("shingles_a", "shingles_b").alias("shared"))
-            .filter(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+            .select("a", "b", (size("shingles_a") + size("shingles_b")).alias("both"),
+                    shared_shingles("shingles_a", "shingles_b").alias("shared"))
+            .filter(100 * shared >= percent * (F.col("both") - shared)).select("a", "b"))
+
+
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links with the same components: a text with several partners keeps the first, and these are linked instead."""
+    partners = links.groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("all"))
+    first = F.get("all", F.lit(0))
+    return (partners.select(first.alias("a"), F.explode(F.concat(F.array("b"), "all")).alias("b"))
+            .filter("a != b").distinct())
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -133,34 +161,31 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     "signatures")
     texts = landed(signed.filter("n > 0").groupBy("n", "digest", "digest2")
                    .agg(F.min("doc_id").alias("id"), F.min_by("terms", "doc_id").alias("terms")), "text-classes")
-    posted = landed(posted_terms(texts), "posted-terms")
-    involved = posted.select("id").distinct()
-    sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(involved, "id")
-                  .select("id", packed_shingles(shingle_words)("text").alias("shingles"))
-                  .withColumn("n", (F.length("shingles") / 8).cast("long")), "shingle-sets")
-
+    posted = landed(posted_terms(texts, percent), "posted-terms")
     sizes_fit = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    confirm = lambda pairs: landed(fewer_links(confirmed(pairs, texts, docs, shingle_words, percent)), "links")
+    no_nodes = texts.select(F.col("id").alias("node")).limit(0)
+
     heads = posted.groupBy("term").agg(F.min(F.struct("id", "n")).alias("head"))
-    first_pairs = (posted.join(heads, "term").filter((F.col("id") != F.col("head.id")) & sizes_fit(F.col("n"), F.col("head.n")))
-                   .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = landed(confirmed(first_pairs, texts, sets, percent), "links")
-    groups = connected_components(texts.select(F.col("id").alias("node")), links)
+    links = confirm(posted.join(heads, "term").filter((F.col("id") != F.col("head.id")) & sizes_fit(F.col("n"), F.col("head.n")))
+                    .select(F.col("head.id").alias("a"), F.col("id").alias("b")))
+    groups = connected_components(no_nodes, links).withColumnRenamed("node", "id")
 
-    grouped = posted.join(groups.withColumnRenamed("node", "id"), "id")
+    grouped = posted.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (grouped.groupBy("term", "component").count().groupBy("term")
              .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
              .filter("groups > 1").select("term", F.col("largest.component").alias("largest")))
     open_ = landed(grouped.join(mixed, "term"), "open-terms")
     left, right = open_.filter("component != largest").alias("l"), open_.alias("r")
     other = (F.col("r.component") == F.col("r.largest")) | (F.col("l.id") < F.col("r.id"))
-    more_pairs = (left.join(right, (F.col("l.term") == F.col("r.term")) & (F.col("l.component") != F.col("r.component"))
-                            & other & sizes_fit(F.col("l.n"), F.col("r.n")))
-                  .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct())
-    more = landed(confirmed(more_pairs, texts, sets, percent), "links")
+    more = confirm(left.join(right, (F.col("l.term") == F.col("r.term")) & (F.col("l.component") != F.col("r.component"))
+                             & other & sizes_fit(F.col("l.n"), F.col("r.n")))
+                   .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")))
     if not more.isEmpty():
-        groups = connected_components(groups.select("node"), links.union(more))
+        groups = connected_components(no_nodes, links.union(more)).withColumnRenamed("node", "id")
 
-    classes = (texts.join(groups.withColumnRenamed("node", "id"), "id").select("n", "digest", "digest2", "component"))
+    classes = (texts.join(groups, "id", "left")
+               .select("n", "digest", "digest2", F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")
     return (signed.drop("terms").join(classes, ["n", "digest", "digest2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
