@@ -7,7 +7,7 @@ characters other than space and the control characters 9 to 13.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +58,17 @@ def running(flags: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each range."""
+def range_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from (starts, ends) to a 64-bit hash of the bytes in each range."""
     n = len(data)
     power = np.multiply.accumulate(np.full(n, BASE, np.uint64))
     inverse = np.multiply.accumulate(np.full(n + 1, pow(BASE, -1, 2**64), np.uint64))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * power)))
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hasher(data)(starts, ends)
 
 
 def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
