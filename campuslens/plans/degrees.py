@@ -17,9 +17,9 @@ from ..sources.tables import Tables
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 # Races that do not count as minority in programme-review demographics.
-NON_MINORITY = ("White", "Nonresident Alien", "Unknown")
+NON_MINORITY = ("White", "Nonresident Alien", "Race and Ethnicity Unknown")
 # Count metrics of the programme review, in output order.
-REVIEW_METRICS = ("count", "female", "international", "minority", "first_generation", "transfer", "low_income")
+REVIEW_METRICS = ("count", "female", "international", "minority", "first generation", "transfer", "low income")
 
 
 def awards_by_cip_year(degrees_conferred: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def _review_counts(people: DataFrame, students: DataFrame, population: str, has_
         F.count_if(F.col("gender") == "F").alias("female"),
         F.count_if(race == "Nonresident Alien").alias("international"),
         F.count_if(race.isNotNull() & ~race.isin(*NON_MINORITY)).alias("minority"),
-        F.count_if(F.col("first_generation") == "Y").alias("first_generation"),
+        F.count_if(F.col("first_generation") == "Y").alias("first generation"),
         (F.count_if(F.col("transfer")) if has_transfer else F.lit(None).cast("bigint")).alias("transfer"),
-        F.count_if(F.col("low_income") == "Y").alias("low_income"))
+        F.count_if(F.col("low_income") == "Y").alias("low income"))
     stacked = F.stack(F.lit(len(REVIEW_METRICS)),
                       *[x for m in REVIEW_METRICS for x in (F.lit(m), F.col(m).cast("double"))])
     return counts.select(F.lit(population).alias("population"), "degree_level", "term",
@@ -146,10 +146,10 @@ c AS (SELECT population, degree_level, term,
         CAST(count(*) AS DOUBLE) AS "count",
         CAST(count(*) FILTER (WHERE s.gender = 'F') AS DOUBLE) AS female,
         CAST(count(*) FILTER (WHERE s.race_ethnicity = 'Nonresident Alien') AS DOUBLE) AS international,
-        CAST(count(*) FILTER (WHERE s.race_ethnicity NOT IN ('White', 'Nonresident Alien', 'Unknown')) AS DOUBLE) AS minority,
-        CAST(count(*) FILTER (WHERE s.first_generation = 'Y') AS DOUBLE) AS first_generation,
+        CAST(count(*) FILTER (WHERE s.race_ethnicity NOT IN ('White', 'Nonresident Alien', 'Race and Ethnicity Unknown')) AS DOUBLE) AS minority,
+        CAST(count(*) FILTER (WHERE s.first_generation = 'Y') AS DOUBLE) AS "first generation",
         CASE WHEN population = 'enrollment' THEN CAST(count(*) FILTER (WHERE transfer) AS DOUBLE) END AS transfer,
-        CAST(count(*) FILTER (WHERE s.low_income = 'Y') AS DOUBLE) AS low_income
+        CAST(count(*) FILTER (WHERE s.low_income = 'Y') AS DOUBLE) AS "low income"
       FROM p LEFT JOIN students s USING (student_id) GROUP BY 1, 2, 3),
 t AS (SELECT 'degree recipients' AS population, degree_level, completion_term_desc AS term,
              coalesce(avg(time_to_degree_years), 0) AS avg_time_to_degree,
@@ -157,7 +157,7 @@ t AS (SELECT 'degree recipients' AS population, degree_level, completion_term_de
       FROM degrees_conferred WHERE degree_level = 'DOCT' AND student_id IS NOT NULL
         AND completion_term_desc IS NOT NULL GROUP BY 1, 2, 3),
 l AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (value FOR metric IN ("count", female, international, minority,
-        first_generation, transfer, low_income))
+        "first generation", transfer, "low income"))
       UNION ALL
       SELECT * FROM t UNPIVOT INCLUDE NULLS (value FOR metric IN (avg_time_to_degree, median_time_to_degree)))
 SELECT population, degree_level, term, metric, round_even(value * 100, 0) / 100 AS value FROM l

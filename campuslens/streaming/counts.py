@@ -23,7 +23,7 @@ from ..plans.errors import IDENTITY
 from ..sources import commits
 from ..session import work_dir
 from ..sources.schemas import APPLICATIONS, ERROR_ROWS
-from .sources import delivery_stream, run_available
+from .sources import delivery_stream, run_available, table_location
 
 APPLICANT_KEY = ("application_term", "degree_level")
 APPLICANT_COUNTS = StructType([
@@ -69,7 +69,7 @@ def start_applicant_counts(applications: DataFrame, result_path: str, checkpoint
 
 def stream_applicant_counts(spark: SparkSession, folder: str, result_path: str, checkpoint: str,
                             glob: str | None = None) -> DataFrame:
-    stream = delivery_stream(spark, folder, APPLICATIONS, glob, max_files_per_trigger=1)
+    stream = delivery_stream(spark, folder, APPLICATIONS, glob)
     run_available(start_applicant_counts(stream, result_path, checkpoint))
     return read_applicant_counts(spark, result_path)
 
@@ -137,20 +137,21 @@ def start_error_counts(error_rows: DataFrame, base: str, checkpoint: str) -> Str
 
 def stream_error_counts(spark: SparkSession, folder: str, base: str, checkpoint: str,
                         glob: str | None = None) -> DataFrame:
-    stream = delivery_stream(spark, folder, ERROR_ROWS, glob, max_files_per_trigger=1)
+    stream = delivery_stream(spark, folder, ERROR_ROWS, glob)
     run_available(start_error_counts(stream, base, checkpoint))
     return read_error_counts(spark, base)
 
 
 def stream_applicant_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_applicant_counts")
-    return stream_applicant_counts(spark, data_dir, f"{out}/counts", f"{out}/checkpoint",
-                                   glob="applications.parquet")
+    folder, name = table_location(spark, data_dir, "applications")
+    return stream_applicant_counts(spark, folder, f"{out}/counts", f"{out}/checkpoint", glob=name)
 
 
 def stream_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_error_counts")
-    return stream_error_counts(spark, data_dir, f"{out}/parts", f"{out}/checkpoint", glob="error_rows.parquet")
+    folder, name = table_location(spark, data_dir, "error_rows")
+    return stream_error_counts(spark, folder, f"{out}/parts", f"{out}/checkpoint", glob=name)
 
 
 # Expected-result SQL (DuckDB) for the final results of the streams, used by the tests.

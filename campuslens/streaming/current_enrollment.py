@@ -17,7 +17,7 @@ from ..operators.upsert import merge_latest, read_current
 from ..plans.ingest import PARTITIONS
 from ..session import work_dir
 from ..sources.schemas import ENROLLMENT_KEY, TERM_ENROLLMENTS
-from .sources import delivery_stream, run_available
+from .sources import delivery_stream, run_available, table_location
 
 
 def start_current_enrollment(deliveries: DataFrame, table: str, checkpoint: str,
@@ -33,12 +33,12 @@ def start_current_enrollment(deliveries: DataFrame, table: str, checkpoint: str,
 def stream_current_enrollment(spark: SparkSession, folder: str, table: str, checkpoint: str,
                               glob: str | None = None) -> DataFrame:
     """Process every delivery available now and return the current table."""
-    stream = delivery_stream(spark, folder, TERM_ENROLLMENTS, glob, max_files_per_trigger=1)
+    stream = delivery_stream(spark, folder, TERM_ENROLLMENTS, glob)
     run_available(start_current_enrollment(stream, table, checkpoint))
     return read_current(spark, table, TERM_ENROLLMENTS)
 
 
 def stream_current_enrollment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_current_enrollment")
-    return stream_current_enrollment(spark, data_dir, f"{out}/current", f"{out}/checkpoint",
-                                     glob="term_enrollments.parquet")
+    folder, name = table_location(spark, data_dir, "term_enrollments")
+    return stream_current_enrollment(spark, folder, f"{out}/current", f"{out}/checkpoint", glob=name)
