@@ -1,14 +1,11 @@
 """Graduate-survey questionnaire: route questions, build fact cells, answer with counts.
 
-Each survey question is free text naming a population (first-time, level,
-load), a gender, a race or a country.  A question with three or more
-comma-separated parts names a country in its second part (third when the
-second is just 'total'), unless that part describes a population.  Keyword rules turn the text into
-nullable filter columns on the (small, fixed) question table; students are
-reduced to one row per dataset (per student and level for degrees) and
-pre-aggregated into cells over the filter dimensions.  Answering every
-question is then one broadcast join of questions to cells and one
-aggregate, however many questions there are - no scan per question.
+A question on the form names what is counted, then a population, and ends with
+a gender.  The population is either "<load> <level> students, <race>" or
+"<country>, <level>".  These places are read off the sentence and become
+nullable filters; students are pre-aggregated into cells over the same
+dimensions, and one broadcast join of the (small, fixed) form to the cells
+answers every question - no scan per question.
 
 Degrees keep every level a student earned, so a student's cell carries the
 set of their levels and a level filter matches when the sets overlap; each
@@ -22,66 +19,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.categories import DEGREE_PRIORITY, category_rank
-from ..functions.text import fold_punctuation, recode, strip_text
+from ..functions.text import fold_punctuation, map_values, recode, strip_text
 from ..operators.dedupe import keep_first
 from ..sources.tables import Tables
 from .admissions import admission_survivor
 
 # Term whose enrollment and admissions the survey counts.
 SURVEY_TERM = 1248
-# Levels counted for "master's and other" populations.
-MASTERS_AND_OTHER = ("MAST", "COS", "EDS", "CERT", "SP")
-# Gender codes counted by a "total" column.
-ALL_GENDERS = ("M", "F", "X", "U")
 # Attributes the records do not track; questions naming them are answered as untracked.
 UNTRACKED_WORDS = ("rural", "disability", "veteran", "first-generation")
-# Words marking a comma-separated part as a population description rather than a country.
-POPULATION_WORDS = ("student", "first-time", "full-time", "part-time", "master", "doct", "certificate")
-
-# Race keywords tried in order, and the race label each selects.
-RACE_KEYWORDS = (
-    ("hispanic", "Hispanic or Latino"),
-    ("american indian", "American Indian or Alaska Native"),
-    ("asian", "Asian"),
-    ("black", "Black or African American"),
-    ("hawaiian", "Native Hawaiian or Other Pacific Islander"),
-    ("white", "White"),
-    ("two or more", "Two or more races"),
-    ("international", "Nonresident Alien"),
-    ("unknown", "Race and Ethnicity Unknown"),
-)
-NONRESIDENT = "Nonresident Alien"
-
-# Country names as written in survey questions, and the export's spelling of the same country.
-COUNTRY_ALIASES = {
-    "south korea": "korea, republic of",
-    "vietnam": "viet nam",
-    "russia": "russian federation",
-    "iran": "iran (islamic republic of)",
-    "syria": "syrian arab republic",
-    "taiwan": "taiwan, republic of china",
-    "laos": "lao people's democratic rep",
-    "moldova": "moldova, republic of",
-    "libya": "libyan arab jamahiriya",
-    "palestine": "palestinian territory, occupie",
-    "democratic republic of the congo": "congo, the democratic republic",
-    "turkey/türkiye": "turkey",
-}
-# Countries answered 0 (not '-') when no student holds them.
-KNOWN_ZERO_COUNTRIES = ("saudi arabia", "indonesia")
-
-
-def _canon_map() -> dict:
-    """Every spelling (question or export) mapped to the question-side name."""
-    m = {v: k for k, v in COUNTRY_ALIASES.items()}
-    m.update({k: k for k in COUNTRY_ALIASES})
-    m["republic of korea"] = "south korea"
-    return m
+
+# Wordings at each place of a question and what the records hold for them. "Total" and
+# "full-time and part-time" set no filter.
+LEVELS = {"master's": ["MAST"], "doctoral": ["DOCT"], "certificate": ["CERT"], "master's and doctoral": ["MAST", "DOCT"],
+          "master's and other": ["MAST", "COS", "EDS", "CERT", "SP"]}
+LOADS = {"full-time": "Full-Time", "part-time": "Part-Time"}
+GENDERS = {"men": ["M"], "women": ["F"], "another gender": ["X", "U"]}
+OFFER_FLAGS = {"admission offers": 1, "applications not accepted": 0}
+# Races that the form words differently, apart from "/" for "or".
+RACES = {"international": "nonresident alien", "race or ethnicity unknown": "race and ethnicity unknown"}
+NONRESIDENT = "nonresident alien"
+RESIDENTS = "u.s. citizens and permanent residents"
+# Second spellings of countries on the form and in the tables.
+COUNTRIES = {"republic of korea": "south korea", "korea, republic of": "south korea", "viet nam": "vietnam"}
+HOME_COUNTRY = "united states"
+ALL_COUNTRIES = "total international students"
+OTHER_COUNTRIES = "countries not listed"
+
+_LEVEL = f"({'|'.join(sorted(LEVELS, key=len, reverse=True))})"
+_GENDER = f"(total|{'|'.join(GENDERS)})$"
+#: Counted, load, level, race, gender.
+BY_POPULATION = rf"^(.+?) (?:(full-time and part-time|full-time|part-time) )?{_LEVEL} students(?: who are [^,]+)?, (?:(.+) )?{_GENDER}"
+#: Counted, country, level, gender.
+BY_COUNTRY = rf"^(enrollment, [a-z-]+|[a-z ]+), (.+), {_LEVEL} {_GENDER}"
+#: Everybody in the dataset.
+EVERYBODY = r"^[a-z]+,? total( [a-z]+,)? total$"
 
 
 def canonical_country(c: str | Column) -> Column:
-    """Lower-cased, stripped, apostrophe-folded country with alias spellings unified."""
-    return recode(F.lower(strip_text(fold_punctuation(c))), _canon_map())
+    """Lower-cased, stripped, apostrophe-folded country under one spelling."""
+    return recode(F.lower(strip_text(fold_punctuation(c))), COUNTRIES)
 
 
 def normalized_question(c: str | Column) -> Column:
@@ -110,56 +87,31 @@ def question_dataset_routing(survey_questions: DataFrame) -> DataFrame:
                                    is_untracked(normalized_question("question")).alias("untracked"))
 
 
-def _arr(values) -> Column:
-    return F.array(*[F.lit(v) for v in values])
-
-
 def question_filters(survey_questions: DataFrame) -> DataFrame:
-    """Keyword rules turned into nullable filter columns, one row per question."""
-    q = normalized_question("question")
-    has = q.contains
-    master, doct, cert, other = has("master"), has("doct"), has("certificate"), has("other")
-    lv = F.when(master & ~doct, F.when(other, _arr(MASTERS_AND_OTHER)).otherwise(_arr(["MAST"])))
-    lv = F.when(doct & ~master, _arr(["DOCT"])).otherwise(lv)
-    lv = F.when(cert & ~(master & doct),
-                F.when(lv.isNull(), _arr(["CERT"])).otherwise(F.array_intersect(lv, _arr(["CERT"])))).otherwise(lv)
-    full, part = has("full-time"), has("part-time")
-    load = F.when(full & ~part, "Full-Time").when(part & ~full, "Part-Time")
-    gq = F.replace(F.replace(F.replace(q, F.lit("& other"), F.lit("")), F.lit("master's and other"),
-                             F.lit("master's")), F.lit("other pacific islander"), F.lit(""))
-    gender_rules = ((gq.contains(" men"), ["M"]), (gq.contains(" women"), ["F"]),
-                    (gq.contains(" other") | gq.contains(" another gender"), ["X", "U"]),
-                    (gq.contains(" total"), list(ALL_GENDERS)))
-    genders = F.lit(None).cast("array<string>")
-    for cond, codes in gender_rules:
-        genders = F.when(cond, F.when(genders.isNull(), _arr(codes))
-                         .otherwise(F.array_intersect(genders, _arr(codes)))).otherwise(genders)
-    gender_fired = gender_rules[0][0] | gender_rules[1][0] | gender_rules[2][0]
-    race = None
-    for word, label in RACE_KEYWORDS:
-        race = F.when(has(word), F.lit(label)) if race is None else race.when(has(word), F.lit(label))
-    parts = F.transform(F.split(q, ","), lambda p: F.trim(p))
-    n_parts = F.size(parts)
-    raw_country = F.when((n_parts > 3) & (F.try_element_at(parts, F.lit(2)) == "total"), F.try_element_at(parts, F.lit(3))) \
-        .otherwise(F.try_element_at(parts, F.lit(2)))
-    population_part = raw_country == "total"
-    for w in POPULATION_WORDS:
-        population_part = population_part | raw_country.contains(w)
-    has_country = (n_parts > 2) & (has("total international students") | ~population_part)
-    zero_country = F.lit(False)
-    for c in KNOWN_ZERO_COUNTRIES:
-        zero_country = zero_country | has(c)
-    return survey_questions.select(
-        "question_id", route_dataset("question").alias("dataset"),
-        F.when(has("first-time"), F.lit("New")).alias("q_status"),
-        lv.alias("q_levels"), load.alias("q_load"), genders.alias("q_genders"), gender_fired.alias("gender_fired"),
-        race.alias("q_race"), (race.isNull() & has("citizens and permanent")).alias("q_not_nonresident"),
-        has_country.alias("has_country"), F.when(has_country, canonical_country(raw_country)).alias("q_country"),
-        has("countries not listed").alias("not_listed"), has("total international students").alias("total_intl"),
-        zero_country.alias("zero_if_absent"),
-        has("offers").alias("q_offered"), has("not accepted").alias("q_declined"),
-        is_untracked(q).alias("untracked"),
-        (has("total total") | has("total applications, total")).alias("total_phrase"))
+    """What each distinct question counts: one nullable filter per dimension, null for no restriction.
+
+    ``understood`` is false for a sentence of another form.
+    """
+    q = F.regexp_replace(normalized_question("question"), r"\s*\([^()]*\)$", "")
+
+    def place(population: int | None, country: int | None) -> Column:
+        found = F.lit("")
+        if country:
+            found = F.regexp_extract(q, BY_COUNTRY, country)
+        if population:
+            found = F.when(q.rlike(BY_POPULATION), F.regexp_extract(q, BY_POPULATION, population)).otherwise(found)
+        return F.nullif(found, F.lit(""))
+
+    counted, race = place(1, 1), F.replace(place(4, None), F.lit("/"), F.lit(" or "))
+    country = F.when(~q.rlike(BY_POPULATION), place(None, 2))
+    return survey_questions.select("question").distinct().filter("question is not null").select(
+        "question", route_dataset("question").alias("q_dataset"), is_untracked(q).alias("untracked"),
+        (q.rlike(BY_POPULATION) | q.rlike(BY_COUNTRY) | q.rlike(EVERYBODY)).alias("understood"),
+        F.when(counted.endswith("first-time"), "New").alias("q_status"),
+        map_values(counted, OFFER_FLAGS).alias("q_offer"), map_values(place(2, None), LOADS).alias("q_load"),
+        map_values(place(3, 3), LEVELS).alias("q_levels"), map_values(place(5, 4), GENDERS).alias("q_genders"),
+        F.when(country == ALL_COUNTRIES, NONRESIDENT).otherwise(recode(race, RACES)).alias("q_race"),
+        F.when(country != ALL_COUNTRIES, canonical_country(country)).alias("q_country"))
 
 
 def survey_students(term_enrollments: DataFrame, degrees_conferred: DataFrame, applications: DataFrame,
@@ -210,57 +162,52 @@ def answer_cells(people: DataFrame) -> DataFrame:
     return per_student.groupBy("dataset", *dims).agg(F.count(F.lit(1)).alias("students"))
 
 
-def graduate_survey_answers(survey_questions: DataFrame, term_enrollments: DataFrame,
-                            degrees_conferred: DataFrame, applications: DataFrame,
-                            students: DataFrame) -> DataFrame:
+def answer_questions(survey_questions: DataFrame, people: DataFrame) -> DataFrame:
     """Every question answered with a distinct-student count, or marked unmatched / untracked.
 
-    status 'ok' carries the count; 'unmatched' means the question named a
-    country no remaining student holds, or no rule recognised the population;
+    status 'ok' carries the count; 'unmatched' means that the sentence has
+    another form or names a country that nobody in the dataset comes from;
     'untracked' means it asks for an attribute the records do not hold.
     """
-    qs = question_filters(survey_questions)
-    cells = answer_cells(survey_students(term_enrollments, degrees_conferred, applications, students))
-
-    def is_(cond: Column) -> Column:
-        return F.coalesce(cond, F.lit(False))
-
-    pre = (is_(F.col("q_status").isNull() | (F.col("status") == F.col("q_status")))
-           & is_(F.col("q_levels").isNull() | F.arrays_overlap("levels", "q_levels"))
-           & is_(F.col("q_load").isNull() | (F.col("load") == F.col("q_load")))
-           & is_(F.col("q_genders").isNull() | F.array_contains("q_genders", F.col("gender")))
-           & is_(F.col("q_race").isNull() | (F.col("race_ethnicity") == F.col("q_race")))
-           & (~F.col("q_not_nonresident") | ~F.col("race_ethnicity").eqNullSafe(NONRESIDENT)))
-    in_country = is_(F.col("country_key") == F.col("q_country"))
-    offer = (is_(~F.col("q_offered") | (F.col("offer_flag") == 1))
-             & is_(~F.col("q_declined") | (F.col("offer_flag") == 0)))
-    # the question table is small and fixed, so it is broadcast; the population filters are part
-    # of the join condition, so only matching (cell, question) pairs are emitted
-    q = qs.withColumnRenamed("dataset", "q_dataset")
-    matched = cells.join(F.broadcast(q), (F.col("dataset") == F.col("q_dataset")) & pre, "inner")
-    sums = matched.groupBy("question_id").agg(
-        F.sum(F.when(in_country, F.col("students")).otherwise(0)).alias("with_country"),
-        F.sum(F.when(in_country & offer, F.col("students")).otherwise(0)).alias("n_country"),
-        F.sum(F.when(offer, F.col("students")).otherwise(0)).alias("n_all"))
-    a = qs.join(sums, "question_id", "left")
-    absent = F.col("has_country") & (F.coalesce(F.col("with_country"), F.lit(0)) == 0)
-    country_applied = F.col("has_country") & ~absent
-    fired = (F.col("q_status").isNotNull() | F.col("q_levels").isNotNull() | F.col("q_load").isNotNull()
-             | F.col("gender_fired") | F.col("q_race").isNotNull() | F.col("q_not_nonresident")
-             | country_applied | F.col("q_offered") | F.col("q_declined"))
-    count = F.coalesce(F.when(absent, F.col("n_all")).when(F.col("has_country"), F.col("n_country"))
-                       .otherwise(F.col("n_all")), F.lit(0)).cast("bigint")
-    status = (F.when(F.col("has_country") & F.col("not_listed"), "zero")
-              .when(absent & ~F.col("total_intl") & F.col("zero_if_absent"), "zero")
-              .when(absent & ~F.col("total_intl"), "unmatched")
-              .when(F.col("untracked"), "untracked")
-              .when(~fired & ~F.col("total_phrase"), "unmatched")
-              .otherwise("ok"))
-    value = F.when(status == "zero", F.lit(0).cast("bigint")).when(status == "ok", count)
-    text = survey_questions.select("question_id", "section", "question")
-    return a.join(text, "question_id").select(
-        "question_id", "section", "question", "dataset", value.alias("value"),
-        F.when(status == "zero", "ok").otherwise(status).alias("status"))
+    questions = question_filters(survey_questions)
+    named = questions.select(F.col("q_country").alias("country_key"), F.lit(True).alias("named")).dropna().distinct()
+    cells = answer_cells(people).join(named, "country_key", "left")
+    elsewhere = F.col("named").isNull() & (F.col("country_key") != HOME_COUNTRY)
+    race = F.lower("race_ethnicity")
+
+    def allows(name: str, condition: Column) -> Column:
+        return F.col(name).isNull() | condition
+
+    # The form is small and fixed, so it is broadcast; only matching (cell, question) pairs are emitted.
+    counts = (cells.join(F.broadcast(questions), (F.col("dataset") == F.col("q_dataset"))
+                         & allows("q_status", F.col("status") == F.col("q_status"))
+                         & allows("q_offer", F.col("offer_flag") == F.col("q_offer"))
+                         & allows("q_load", F.col("load") == F.col("q_load"))
+                         & allows("q_levels", F.arrays_overlap("levels", "q_levels"))
+                         & allows("q_genders", F.array_contains("q_genders", F.col("gender")))
+                         & allows("q_race", F.when(F.col("q_race") == RESIDENTS, ~race.eqNullSafe(NONRESIDENT))
+                                  .otherwise(race == F.col("q_race")))
+                         & allows("q_country", F.when(F.col("q_country") == OTHER_COUNTRIES, elsewhere)
+                                  .otherwise(F.col("country_key") == F.col("q_country"))))
+              .groupBy("question").agg(F.sum("students").alias("students")))
+    present = cells.select(F.col("dataset").alias("q_dataset"), F.col("country_key").alias("q_country"),
+                           F.lit(True).alias("present")).distinct()
+    answers = questions.join(counts, "question", "left").join(present, ["q_dataset", "q_country"], "left")
+    absent = (F.col("q_country") != OTHER_COUNTRIES) & F.col("present").isNull()
+    status = (F.when(F.col("untracked"), "untracked").when(~F.col("understood") | absent, "unmatched").otherwise("ok"))
+    answers = answers.select("question", "students", status.alias("status"))
+    return (survey_questions.select("question_id", "section", "question").join(answers, "question", "left")
+            .select("question_id", "section", "question", route_dataset("question").alias("dataset"),
+                    F.when(F.col("status") == "ok", F.coalesce("students", F.lit(0))).cast("bigint").alias("value"),
+                    F.coalesce("status", F.lit("unmatched")).alias("status")))
+
+
+def graduate_survey_answers(survey_questions: DataFrame, term_enrollments: DataFrame,
+                            degrees_conferred: DataFrame, applications: DataFrame,
+                            students: DataFrame) -> DataFrame:
+    """The form answered from the student records; see ``answer_questions``."""
+    return answer_questions(survey_questions,
+                            survey_students(term_enrollments, degrees_conferred, applications, students))
 
 
 def question_dataset_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:

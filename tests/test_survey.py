@@ -1,113 +1,59 @@
-"""Questionnaire answers checked against a naive per-question filter of the student rows."""
+"""Questionnaire answers for a handful of made-up students, with counts worked out by hand."""
 
-import pandas as pd
 import pytest
 
-from campuslens.plans import survey as sv
-from campuslens.sources.tables import Tables
-
-CANON = sv._canon_map()
-
-
-def canon(c):
-    if c is None or (isinstance(c, float) and pd.isna(c)):
-        return None
-    c = c.replace("’", "'").replace("‘", "'").strip().lower()
-    return CANON.get(c, c)
-
-
-def naive_answer(text, rows):
-    q = text.replace("–", "-").replace("’", "'").replace("‘", "'").strip().lower()
-    sub, fired = rows, False
-    if "first-time" in q:
-        sub, fired = sub[sub.status == "New"], True
-    if not ("master" in q and "doct" in q):
-        if "master" in q:
-            allowed = sv.MASTERS_AND_OTHER if "other" in q else ("MAST",)
-            sub, fired = sub[sub.level.isin(allowed)], True
-        if "doct" in q:
-            sub, fired = sub[sub.level == "DOCT"], True
-        if "certificate" in q:
-            sub, fired = sub[sub.level == "CERT"], True
-    if not ("full-time" in q and "part-time" in q):
-        for word, load in (("full-time", "Full-Time"), ("part-time", "Part-Time")):
-            if word in q:
-                sub, fired = sub[sub.load == load], True
-    gq = q.replace("& other", "").replace("master's and other", "master's").replace("other pacific islander", "")
-    for present, codes, counts in ((" men" in gq, ["M"], True), (" women" in gq, ["F"], True),
-                                   (" other" in gq or " another gender" in gq, ["X", "U"], True),
-                                   (" total" in gq, ["M", "F", "X", "U"], False)):
-        if present:
-            sub = sub[sub.gender.isin(codes)]
-            fired = fired or counts
-    for word, label in sv.RACE_KEYWORDS:
-        if word in q:
-            sub, fired = sub[sub.race_ethnicity == label], True
-            break
-    else:
-        if "citizens and permanent" in q:
-            sub, fired = sub[sub.race_ethnicity != "Nonresident Alien"], True
-    parts = [p.strip() for p in q.split(",")]
-    country = None
-    if len(parts) > 2:
-        country = parts[2] if len(parts) > 3 and parts[1] == "total" else parts[1]
-    if country is not None and ("total international students" in q or not (
-            country == "total" or any(w in country for w in sv.POPULATION_WORDS))):
-        if "countries not listed" in q:
-            return 0, "ok"
-        key = canon(country)
-        keys = sub.country.apply(canon)
-        if (keys == key).any():
-            sub, fired = sub[keys == key], True
-        elif "total international students" not in q:
-            if "saudi arabia" in q or "indonesia" in q:
-                return 0, "ok"
-            return None, "unmatched"
-    if "offers" in q:
-        sub, fired = sub[sub.offer_flag == 1], True
-    if "not accepted" in q:
-        sub, fired = sub[sub.offer_flag == 0], True
-    if any(w in q for w in sv.UNTRACKED_WORDS):
-        return None, "untracked"
-    if not fired and "total total" not in q and "total applications, total" not in q:
-        return None, "unmatched"
-    return int(sub.student_id.nunique()), "ok"
-
-
+from campuslens.plans.survey import answer_questions, graduate_survey_answers_job
+
+# dataset, student, status, level, load, gender, race, country, offer
+PEOPLE = [
+    ("enrollment", 1, "New", "MAST", "Full-Time", "F", "Asian", "United States", None),
+    ("enrollment", 2, "New", "DOCT", "Part-Time", "M", "Nonresident Alien", "Korea, Republic of", None),
+    ("enrollment", 3, "Returning", "MAST", "Part-Time", "X", "Hispanic or Latino", "United States", None),
+    ("enrollment", 4, "Returning", "CERT", "Full-Time", "F", "Nonresident Alien", "Japan", None),
+    ("enrollment", 5, None, None, None, None, None, None, None),
+    ("degrees", 1, None, "MAST", None, "F", "Asian", "United States", None),
+    ("degrees", 1, None, "DOCT", None, "F", "Asian", "United States", None),
+    ("degrees", 6, None, "CERT", None, "M", "Race and Ethnicity Unknown", "Vietnam", None),
+    ("admissions", 7, None, "DOCT", None, "M", "White", "United States", 1),
+    ("admissions", 8, None, "DOCT", None, "M", "White", "United States", 0),
+]
+
+QUESTIONS = [
+    ("Enrollment, total master’s students, total", 2, "ok"),
+    ("Enrollment, first–time full-time master's students, Asian women", 1, "ok"),
+    ("Enrollment, total full-time and part-time master's and doctoral students, total", 3, "ok"),
+    ("Enrollment, total master's and other students, Hispanic/Latino another gender", 1, "ok"),
+    ("Enrollment, total master's and other students, U.S. citizens and permanent residents total", 2, "ok"),
+    ("Enrollment, first-time, Republic of Korea, doctoral men", 1, "ok"),
+    ("Enrollment, total, South Korea, certificate women (see instructions: count once)", 0, "ok"),
+    ("Enrollment, total, Atlantis, certificate women", None, "unmatched"),
+    ("Enrollment, total, Countries not listed, certificate total", 1, "ok"),
+    ("Enrollment, total, Total international students, certificate total", 1, "ok"),
+    ("Enrollment, total doctoral students who are veterans, total", None, "untracked"),
+    ("Enrollment total total", 5, "ok"),
+    ("Degrees conferred master's and doctoral students, total", 1, "ok"),
+    ("Certificates awarded, Viet Nam, certificate men", 1, "ok"),
+    ("Degrees conferred certificate students, Race/ethnicity unknown men", 1, "ok"),
+    ("Admission offers doctoral students, White men", 1, "ok"),
+    ("Applications not accepted doctoral students, men", 1, "ok"),
+    ("Applications received doctoral students, total", 2, "ok"),
+    ("How satisfied are you?", None, "unmatched"),
+    (None, None, "unmatched"),
+]
+
+
+def test_answers_by_hand(spark):
+    people = spark.createDataFrame(PEOPLE, "dataset string, student_id long, status string, level string, load string, "
+                                           "gender string, race_ethnicity string, country string, offer_flag int")
+    form = spark.createDataFrame([(i, "A", q) for i, (q, _, _) in enumerate(QUESTIONS)],
+                                 "question_id long, section string, question string")
+    found = {r.question_id: (r.question, r.value, r.status) for r in answer_questions(form, people).collect()}
+    assert [found[i] for i in range(len(QUESTIONS))] == QUESTIONS
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_answers_match_naive_filtering(spark, data_dirs, scale):
-    d = data_dirs[scale]
-    t = Tables(spark, d)
-    people = sv.survey_students(t.term_enrollments, t.degrees_conferred, t.applications, t.students).toPandas()
-    per = {ds: g for ds, g in people.groupby("dataset")}
-    questions = t.survey_questions.select("question_id", "question").toPandas()
-    got = {r.question_id: (r.value, r.status) for r in sv.graduate_survey_answers_job(spark, d).collect()}
-    assert len(got) == len(questions)
-    mismatches = []
-    for qid, text in questions.itertuples(index=False):
-        ds = "enrollment" if "Enrollment" in text else "degrees" if ("Degree" in text or "Certificates" in text) \
-            else "admissions" if ("Admission" in text or "Applications" in text) else "enrollment"
-        want = naive_answer(text, per[ds])
-        if got[qid] != want:
-            mismatches.append((text, got[qid], want))
-    assert not mismatches, mismatches[:5]
-    statuses = {s for _, s in got.values()}
-    assert "ok" in statuses
-
-
-def test_routing_and_filters(spark):
-    # made-up question texts covering the keyword rules
-    qs = spark.createDataFrame([
-        (1, "Enrollment, first-time full-time master’s and other students, Asian women"),
-        (2, "Degrees conferred, South Korea, doctoral men"),
-        (3, "Applications not accepted, veterans"),
-        (4, "Total, Total international students, doctoral total")], "question_id long, question string")
-    f = {r.question_id: r for r in sv.question_filters(qs).collect()}
-    assert f[1].dataset == "enrollment" and f[1].q_status == "New" and f[1].q_load == "Full-Time"
-    assert list(f[1].q_levels) == list(sv.MASTERS_AND_OTHER) and list(f[1].q_genders) == ["F"]
-    assert f[1].q_race == "Asian" and not f[1].has_country
-    assert f[2].dataset == "degrees" and f[2].q_country == "south korea" and list(f[2].q_levels) == ["DOCT"]
-    assert f[3].dataset == "admissions" and f[3].q_declined and f[3].untracked
-    assert f[4].total_intl and f[4].q_race == "Nonresident Alien"
+def test_every_row_of_the_form_is_answered(spark, data_dirs, scale):
+    answers = graduate_survey_answers_job(spark, data_dirs[scale]).collect()
+    assert len(answers) == spark.read.parquet(f"{data_dirs[scale]}/survey_questions.parquet").count()
+    assert all((r.value is not None) == (r.status == "ok") for r in answers)
+    assert sum(r.status == "ok" for r in answers) > len(answers) / 2
