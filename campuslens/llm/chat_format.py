@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,10 +39,17 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+@lru_cache(maxsize=4096)
+def marked_turn(turn: Turn) -> str:
+    """One turn of :func:`marked_turns`; kept, as each longer prefix of a conversation asks for it again."""
+    role, text = turn
+    name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+    return f"{OPEN}{name}\n{escape(text)}{CLOSE}\n"
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: a line with the role, the text, and an end mark for every turn."""
-    name = lambda role: escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
-    return "".join(f"{OPEN}{name(role)}\n{escape(text)}{CLOSE}\n" for role, text in turns)
+    return "".join(map(marked_turn, turns))
 
 
 def read_marked_turns(formatted: str) -> Iterator[Turn]:
