@@ -15,9 +15,10 @@ batch rewrites only the partitions the batch touches:
 
 Keeping the latest row is commutative, associative and idempotent, so any
 order or grouping of batches, and any repeat, gives the same table.  A
-restart skips committed batch ids and finishes a batch whose staging was
-committed from that staging; an uncommitted staging attempt is simply never
-read.  Folders starting with '_' are invisible to readers of the table.
+restart skips committed batch ids.  A batch that was staged but not merged is
+finished from its staging before any other batch reads the table, so that no
+staging is older than the rows it replaces; an uncommitted staging attempt is
+simply never read.  Folders starting with '_' are invisible to readers of the table.
 """
 
 from __future__ import annotations
@@ -39,6 +40,19 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_ts"
     return keep_latest(keyed, list(keys), [order_col])
 
 
+def _publish(spark: SparkSession, table_path: str, batch_id: int, attempt: str, schema: StructType,
+             partition_by: Sequence[str]) -> None:
+    """Put the staged partitions of a batch in place of the current ones."""
+    staged = spark.read.schema(schema).parquet(_stage(table_path, batch_id, attempt)).select(*schema.fieldNames())
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table_path))
+    commits.commit(spark, table_path, batch_id, "merged")
+
+
+def _stage(table_path: str, batch_id: int, attempt: str) -> str:
+    return f"{table_path}/_staging/{int(batch_id):012d}/{attempt}"
+
+
 def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: StructType,
                  keys: Sequence[str], partition_by: Sequence[str], order_col: str = "loaded_ts") -> bool:
     """Merge one delivery batch; returns False when the batch id was already committed."""
@@ -47,38 +61,35 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
     if batch_id in merged_batches:
         return False
     staging_root = f"{table_path}/_staging"
-    staged = commits.committed(spark, staging_root)
-    if batch_id in staged:
-        stage = f"{staging_root}/{int(batch_id):012d}/{staged[batch_id]}"
-    else:
-        rows = batch.select(*schema.fieldNames())
-        incoming = latest_rows(rows, keys, order_col)
-        keyed = F.lit(True)
-        for k in keys:
-            keyed = keyed & F.col(k).isNotNull()
-        # touched partitions straight from the batch rows (an aggregate; no survivorship pass needed)
-        parts = [tuple(r) for r in rows.filter(keyed).select(*partition_by).distinct().collect()]
-        if not parts:
-            commits.commit(spark, table_path, batch_id, "empty")
-            return True
-        merged = incoming
-        if merged_batches:
-            touched = F.lit(False)
-            for values in parts:
-                cond = F.lit(True)
-                for c, v in zip(partition_by, values):
-                    cond = cond & F.col(c).eqNullSafe(F.lit(v))
-                touched = touched | cond
-            current = spark.read.schema(schema).parquet(table_path).filter(touched)
-            merged = latest_rows(current.unionByName(incoming), keys, order_col)
-        attempt = commits.new_attempt()
-        stage = f"{staging_root}/{int(batch_id):012d}/{attempt}"
-        merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(stage)
-        commits.commit(spark, staging_root, batch_id, attempt)
-    staged_rows = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
-    (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table_path))
-    commits.commit(spark, table_path, batch_id, "merged")
+    for waiting, attempt in commits.committed(spark, staging_root).items():
+        if waiting not in merged_batches:
+            _publish(spark, table_path, waiting, attempt, schema, partition_by)
+            merged_batches[waiting] = "merged"
+    if batch_id in merged_batches:
+        return True
+    rows = batch.select(*schema.fieldNames())
+    merged = latest_rows(rows, keys, order_col)
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    # touched partitions straight from the batch rows (an aggregate; no survivorship pass needed)
+    parts = [tuple(r) for r in rows.filter(keyed).select(*partition_by).distinct().collect()]
+    if not parts:
+        commits.commit(spark, table_path, batch_id, "empty")
+        return True
+    if "merged" in merged_batches.values():
+        touched = F.lit(False)
+        for values in parts:
+            cond = F.lit(True)
+            for c, v in zip(partition_by, values):
+                cond = cond & F.col(c).eqNullSafe(F.lit(v))
+            touched = touched | cond
+        current = spark.read.schema(schema).parquet(table_path).filter(touched)
+        merged = latest_rows(current.unionByName(merged), keys, order_col)
+    attempt = commits.new_attempt()
+    merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(_stage(table_path, batch_id, attempt))
+    commits.commit(spark, staging_root, batch_id, attempt)
+    _publish(spark, table_path, batch_id, attempt, schema, partition_by)
     return True
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.columns import format_summary, section_name, thousands
 from ..operators.dedupe import flag_duplicates, keep_first
 from ..operators.match import left_join_keyed
 from ..session import work_dir
-from ..sources.sinks import read_back, write_sections
+from ..sources import commits
+from ..sources.sinks import read_back, write_sections, write_table
 from ..sources.tables import Tables
 
 IDENTITY = ("err_code", "socsec1", "state_id", "field_values")
@@ -28,13 +30,22 @@ NOTE_SEPARATOR = " | "
 
 
 def land_downloads(error_rows: DataFrame, path: str) -> DataFrame:
-    """Write rows unchanged, one folder per download and error code.
+    """Write rows unchanged, one folder per download and error code, and return all downloads landed so far.
 
-    Reloading a download replaces exactly its sections (dynamic partition
-    overwrite) and leaves other downloads untouched.
+    Every load is a folder of its own, and a download is read from its newest
+    load alone. Reloading it thus replaces all of its sections, those that
+    it no longer has included, and leaves other downloads untouched.
     """
-    write_sections(error_rows, path, ["download_tag", "err_code"])
-    return read_back(error_rows, path)
+    spark = error_rows.sparkSession
+    load, attempt = max(commits.committed(spark, path), default=-1) + 1, commits.new_attempt()
+    write_table(error_rows, f"{path}/load={load}/attempt={attempt}", partition_by=("download_tag", "err_code"))
+    commits.commit(spark, path, load, attempt)
+    schema = StructType([*error_rows.schema, StructField("load", LongType()), StructField("attempt", StringType())])
+    landed = (spark.read.schema(schema).parquet(path)
+              .filter(F.col("attempt").isin(list(commits.committed(spark, path).values()))))
+    newest = landed.groupBy(F.col("download_tag").alias("tag")).agg(F.max("load").alias("newest"))
+    return (landed.join(newest, F.col("download_tag").eqNullSafe(F.col("tag")) & (F.col("load") == F.col("newest")),
+                        "left_semi").select(*error_rows.columns))
 
 
 def section_key_report(error_rows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 ``ingest_term_snapshots`` reads delivered files with the declared schema,
 quarantines invalid rows with a reason and writes the valid, de-duplicated
 rows partitioned by term and snapshot, replacing only the partitions written.
-Spark's commit protocol publishes output only when a job finishes, so a
-rerun after a stop rewrites the same partitions with the same rows.
+Rows that earlier deliveries brought into these partitions stay, and a row
+that is delivered again is not added again, so late deliveries complete a
+term and a rerun after a stop gives the same table.
 
 ``current_enrollment_upsert`` merges deliveries into a current table that
 keeps the latest delivery per student, term and snapshot (see
@@ -13,6 +14,8 @@ keeps the latest delivery per student, term and snapshot (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..functions.terms import term_code_of
 from ..operators.upsert import merge_latest, read_current
 from ..session import work_dir
+from ..sources.commits import exists
 from ..sources.schemas import ENROLLMENT_KEY, TERM_ENROLLMENTS
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import table_path
@@ -41,14 +45,23 @@ def invalid_reason(df: DataFrame) -> Column:
             .when(units.isNotNull() & ~units.between(0.0, MAX_UNITS), "units_taken out of range"))
 
 
+def with_stored(delivered: DataFrame, table: str, by: Sequence[str]) -> DataFrame:
+    """``delivered`` and what ``table`` has besides in the same partitions."""
+    spark = delivered.sparkSession
+    if not exists(spark, table):
+        return delivered
+    stored = read_back(delivered, table).join(delivered.select(*by).distinct(), list(by), "left_semi")
+    return stored.select(*delivered.columns).exceptAll(delivered).union(delivered)
+
+
 def ingest_term_snapshots(spark: SparkSession, source_path: str, table: str, quarantine: str) -> DataFrame:
     """Validate and land delivered snapshot files; returns the landed table."""
     delivered = spark.read.schema(TERM_ENROLLMENTS).parquet(source_path)
     checked = delivered.withColumn("reason", invalid_reason(delivered))
     valid = checked.filter(F.col("reason").isNull()).drop("reason").distinct()
-    write_table(valid, table, partition_by=PARTITIONS, replace_partitions=True)
+    write_table(with_stored(valid, table, PARTITIONS), table, partition_by=PARTITIONS, replace_partitions=True)
     bad = checked.filter(F.col("reason").isNotNull())
-    write_table(bad, quarantine, partition_by=("reason",), replace_partitions=True)
+    write_table(with_stored(bad, quarantine, ("reason",)), quarantine, partition_by=("reason",), replace_partitions=True)
     return read_back(valid, table)
 
 

@@ -50,3 +50,18 @@ def test_upsert_any_order_and_repeats(spark, data_dirs):
     # applying the same batches again (a restart with the same batch ids) changes nothing
     c = ingest.current_enrollment_upsert(src, path, period="year", newest_first=False)
     assert_same(c, d, ingest.CURRENT_ENROLLMENT_UPSERT_SQL)
+
+
+def test_late_deliveries_complete_a_term(spark):
+    import datetime as dt
+    # made-up deliveries of one term; the second repeats a row of the first, and each has one invalid row
+    out = tempfile.mkdtemp(prefix="ingest-")
+    base = {c: None for c in TERM_ENROLLMENTS.fieldNames()}
+    for name, ids in (("a", (1, 2, None)), ("b", (2, 3, None))):
+        rows = [tuple(dict(base, student_id=i, term_code=1248, term_desc="2024 Fall", snapshot="CENSUS", units_taken=3.0,
+                           maj_desc=None if i else name, loaded_ts=dt.datetime(2024, 9, 1)).values()) for i in ids]
+        spark.createDataFrame(rows, TERM_ENROLLMENTS).write.parquet(f"{out}/{name}")
+    for name in "abb":
+        table = ingest.ingest_term_snapshots(spark, f"{out}/{name}", f"{out}/t", f"{out}/q")
+    assert sorted(r.student_id for r in table.collect()) == [1, 2, 3]
+    assert sorted(r.maj_desc for r in ingest.read_quarantine(spark, f"{out}/q").collect()) == ["a", "b"]

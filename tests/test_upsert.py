@@ -1,6 +1,9 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
+from campuslens.operators import upsert
 from campuslens.operators.upsert import merge_latest, read_current
 from campuslens.sources.schemas import ENROLLMENT_KEY, TERM_ENROLLMENTS
 from tests.oracle import rows_of
@@ -46,3 +49,20 @@ def test_untouched_partitions_are_kept(spark):
     assert current(spark, path) == [(1, 1248, "CENSUS", 12.0), (1, 1248, "END", 6.0)]
     assert rows_of(spark.read.parquet(path).groupBy("snapshot").count().orderBy("snapshot")) == [
         ("CENSUS", 1), ("END", 1)]
+
+
+def test_a_stop_after_staging_loses_no_rows(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="merge-") + "/t"
+    merge = lambda batch, i: merge_latest(batch, path, i, TERM_ENROLLMENTS, ENROLLMENT_KEY, PARTS)
+    first = rows(spark, (1, 1248, "CENSUS", 12.0, 10))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            merge(first, 1)
+    merge(rows(spark, (2, 1248, "CENSUS", 9.0, 11)), 2)
+    merge(first, 1)
+    assert current(spark, path) == [(1, 1248, "CENSUS", 12.0), (2, 1248, "CENSUS", 9.0)]
