@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.columns import format_summary, section_name, thousands
+from ..operators.columns import format_summary, thousands
 from ..operators.dedupe import flag_duplicates, keep_first
 from ..operators.match import left_join_keyed
 from ..session import work_dir
@@ -144,7 +144,7 @@ def error_change_summary(error_rows: DataFrame, old: str = OLD_TAG, new: str = N
     out = status.join(counts, "err_code")
     sentence = format_summary("%s new, %s persisting and %s resolved rows",
                               thousands(F.col("new")), thousands(F.col("persisting")), thousands(F.col("gone")))
-    return out.select(section_name(F.col("err_code")).alias("section"), "err_code", "status", "assigned_to",
+    return out.select(F.col("err_code").alias("section"), "err_code", "status", "assigned_to",
                       "gone", "persisting", "new", sentence.alias("summary"))
 
 

@@ -39,7 +39,7 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     capped at 64 MB (Spark measures the side before broadcasting).  Streaming
     state lives in RocksDB, off the JVM heap.
     """
-    partitions = max(2 * total_cores, min(200_000, -(-input_bytes // target_partition_bytes)))
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
