@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .byte_text import range_hasher, running, text_slices
+from .byte_text import mix, range_hasher, repeated, running, text_slices
 from .storage import landed
 
 LENGTH = 50
 ANCHOR = 16
 
-RUNS_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, windows: int>>"
+RUNS_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, windows: int, again: boolean>>"
 
 
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,7 +35,10 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(texts: pa.Array) -> pa.Array:
-    """Runs of neighbouring windows with the same anchor: its hash, that of all bytes covered, place and number."""
+    """Runs of neighbouring windows with the same anchor: its hash, that of all bytes covered, place and number.
+
+    ``again`` marks a run whose bytes the same text has in an earlier run.
+    """
     counts, parts = [], []
     for _, data, offsets in text_slices(texts):
         if len(data) < LENGTH:
@@ -51,12 +54,14 @@ def anchored_runs(texts: pa.Array) -> pa.Array:
         starts = np.flatnonzero(first)
         before = running(whole)
         windows = before[np.append(starts[1:], len(anchor))] - before[starts]
+        content = hashes(starts, starts + windows + LENGTH - 1)
+        _, again = repeated(content ^ mix(owner[starts].astype(np.uint64)))
         counts.append(np.bincount(owner[starts], minlength=len(offsets) - 1))
-        parts.append((anchor[starts].view(np.int64), hashes(starts, starts + windows + LENGTH - 1).view(np.int64),
-                      (starts - offsets[owner[starts]]).astype(np.int32), windows.astype(np.int32)))
-    kinds = (np.int64, np.int64, np.int32, np.int32)
+        parts.append((anchor[starts].view(np.int64), content.view(np.int64),
+                      (starts - offsets[owner[starts]]).astype(np.int32), windows.astype(np.int32), again))
+    kinds = (np.int64, np.int64, np.int32, np.int32, bool)
     columns = [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, kind) for i, kind in enumerate(kinds)]
-    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "start", "windows"])
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "start", "windows", "again"])
     return pa.ListArray.from_arrays(running(np.concatenate(counts) if counts else np.zeros(0)).astype(np.int32), rows)
 
 
@@ -93,17 +98,22 @@ def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, start, windows): runs of 50-byte windows that start in a document with a smaller ``doc_id`` too."""
-    runs = landed(docs.select("doc_id", F.explode(F.arrow_udf(anchored_runs, RUNS_TYPE)("text")).alias("r"))
-                  .select("doc_id", "r.*"), "anchored-runs")
-    contents = landed(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"),
-                                                            F.max("doc_id").alias("last")), "run-contents")
+    found = F.explode(F.arrow_udf(anchored_runs, RUNS_TYPE)("text"))
+    runs = landed(docs.filter("doc_id is not null").select("doc_id", found.alias("r")).select("doc_id", "r.*"), "anchored-runs")
+    contents = landed(runs.filter("not again").groupBy("anchor", "content")
+                      .agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.max("doc_id").alias("last")),
+                      "run-contents")
     copied = contents.filter("last > first.doc_id").select("anchor", "content", F.col("first.doc_id").alias("earliest"))
     settled = runs.join(copied, ["anchor", "content"]).filter("doc_id > earliest").select("doc_id", "start", "windows")
 
     varied = (contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("first.doc_id").alias("low"),
                                              F.max("first.doc_id").alias("high"))
               .filter("contents > 1 and low < high").select("anchor"))
-    open_runs = (contents.join(varied, "anchor").select("first.*")
+    unsettled = contents.join(varied, "anchor").select("anchor", "content", "first.*")
+    # The first document may hold the same bytes several times; every place of them is still open.
+    further = (runs.filter("again").join(unsettled.select("doc_id", "anchor", "content"), ["doc_id", "anchor", "content"])
+               .select("doc_id", "start", "windows"))
+    open_runs = (unsettled.select("doc_id", "start", "windows").union(further)
                  .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
     ranked = F.arrow_udf(window_hashes, "array<struct<window: bigint, start: int>>")
     windows = landed(docs.join(open_runs, "doc_id").select("doc_id", F.explode(ranked("text", "runs")).alias("w"))
@@ -119,6 +129,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     The smallest ``doc_id`` keeps a passage. Texts are judged as they came in; a
     null text is empty, and rows that share a ``doc_id`` do not shorten each other.
+    A row without ``doc_id`` stays whole and shortens no other.
     """
     docs = docs.select("doc_id", "text")
     runs = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))

@@ -76,6 +76,14 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert found == expected
 
 
+def test_every_repeat_of_an_earlier_passage_goes(spark):
+    passage = prose(random.Random(9), "en", 30)
+    texts = [(1, f"Before it. {passage} After it."), (2, f"{passage}\n" * 5), (None, passage)]
+    found = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == \
+        [(0, 0, passage.encode()), (0, 0, texts[0][1].encode()), (5 * len(passage), 5, b"\n" * 5)]
+
+
 def test_quality_counts_match_brute_force(docs, rows):
     texts = {i: t or "" for i, t, *_ in rows}
     for row in apply_quality_rules(docs).collect():
