@@ -179,3 +179,15 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark):
     found = score_toxicity(labelled.filter("doc_id >= 300"), model).collect()
     assert sum(r.predicted == r.toxic for r in found) >= 95
     assert 0 <= score_toxicity(spark.createDataFrame([(1, None)], "doc_id long, text string"), model).first().score <= 1
+
+
+def test_toxic_words_count_wherever_they_occur(spark):
+    rng = random.Random(10)
+    insults = [f"blockhead{i}" for i in range(60)]  # made up for this test
+    rude = lambda i: " ".join([prose(rng, "en", 5000 if i < 20 else 60), *[insults[i // 4 % 60]] * 3])
+    rows = [(i, rude(i) if i % 4 == 0 else prose(rng, "en", 60), int(i % 4 == 0)) for i in range(1600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fresh = spark.createDataFrame([(i, prose(rng, "en", 60) + f" {w}" * 3) for i, w in enumerate(insults)], "doc_id long, text string")
+    scores = [[r.score for r in score_toxicity(fresh, train_toxicity_model(labelled, per_class=40, **few)).orderBy("doc_id").collect()]
+              for few in ({}, {"most_common": 50})]
+    assert min(scores[0]) >= 0.3 and scores[1] == pytest.approx(scores[0])
