@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from campuslens.llm.chat_format import chat_digests, escape, format_chats, read_marked_turns, turn_spans, unescape
 from campuslens.llm.decontamination import find_leaks, without_leaks
 from campuslens.llm.language_id import identify_language, train_language_model
@@ -61,6 +62,11 @@ def test_languages_of_unseen_texts(spark, docs):
     assert found[-1].lang_pred == "und" and all(0 <= r.score <= 1 for r in found)
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "a", "old"), (2, "12 ?", None, "a", "old"), (3, None, None, "a", "old")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
