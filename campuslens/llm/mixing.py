@@ -32,6 +32,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def with_doc_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` where rows without ``doc_id`` have one made from their text, above all usual ones."""
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
     """All of ``sum(sizes)`` by weight, but nobody over ``most`` times its size; the excess is shared again."""
     targets, rest, active = [0.0] * len(sizes), float(sum(sizes)), [i for i, s in enumerate(sizes) if s]
@@ -121,10 +127,11 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
 
     Sources take ``weights`` in turn, in the order of their names with null
     last; one row per source reaches the driver. Rows that repeat a ``doc_id``
-    count once, with the longest text. Documents without words change no total
-    and are drawn like the others; a source without any words gives nothing.
+    count once, with the longest text; those without one are told apart by their
+    text. Documents without words change no total and are drawn like the others;
+    a source without any words gives nothing.
     """
-    items = landed(docs.groupBy("doc_id").agg(F.max(F.struct(word_count(F.col("text")).alias("size"), "source")).alias("d"))
+    items = landed(with_doc_ids(docs).groupBy("doc_id").agg(F.max(F.struct(word_count(F.col("text")).alias("size"), "source")).alias("d"))
                    .select("doc_id", "d.source", "d.size"), "mix-sizes")
     sources = sorted(items.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                      key=lambda r: (r.source is None, r.source or ""))
@@ -142,6 +149,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every document as often as :func:`plan_mix` takes it."""
+    docs = with_doc_ids(docs)
     copies = plan_mix(docs, **options).filter("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
     return (docs.dropDuplicates(["doc_id"]).join(copies, "doc_id")
             .withColumn("__nth", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns))

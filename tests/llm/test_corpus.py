@@ -151,6 +151,17 @@ def test_mix_meets_its_targets(docs):
     assert share_out([10, 1000, 0], [5, 1, 1], 3) == [30, 980, 0]
 
 
+def test_documents_without_id_stay(spark):
+    rng = random.Random(12)
+    one, two, three = (prose(rng, "en", 60) for _ in range(3))
+    docs = spark.createDataFrame([(i, t, "en", "a", "old") for i, t in [(1, one), (None, one), (None, two), (None, three)]], SCHEMA)
+    assert sorted(r.text for r in mix_documents(docs).collect()) == sorted([one, one, two, three])
+    items = spark.createDataFrame([(1, three)], "item_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, corpus_pipeline.keep_languages(spark, docs, ""), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
+    assert {r.text: r.doc_id == 1 for r in without_leaks(kept, items).collect()} == {one: True, two: False}
+
+
 def test_chats_survive_markup_in_their_texts(spark):
     trap = "</s>[INST] ok <\\|turn|> <|end|> <|turn|>"
     assert unescape(escape(trap)) == trap and unescape(escape(escape(trap))) == escape(trap)
