@@ -120,13 +120,14 @@ def total(blocks: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray
 def whiten(vectors: DataFrame, column: str = "embedding", scale: int = 256, components: int = 4) -> DataFrame:
     """``vectors`` without ``column``, one row for each of the leading ``components``.
 
-    The new columns take the place of any that have their names. Entries are rounded down to multiples of ``1 / scale``. The covariance counts each
+    Entries are rounded down to multiples of ``1 / scale``. The covariance counts each
     distinct vector once: ``n`` of them. Adds ``component`` (from 1, by falling variance), ``n``,
     ``deviation`` (squared distance from the mean, times ``n`` squared, exact; null if it exceeds
     64 bits), ``whitened`` (position along the component in standard deviations), ``explained``
     (its share of the whole variance) and ``identity_error`` (largest deviation of the whitened
-    covariance from the identity). Vectors that are null or empty, hold null or non-finite
-    entries, or differ in length from most others are left out, and so are components without variance.
+    covariance from the identity), in place of columns that have these names. Vectors that are null
+    or empty, hold null or non-finite entries, or differ in length from most others are left out,
+    and so are components without variance.
     """
     finite = F.forall(column, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.filter((F.size(column) > 0) & finite)
