@@ -1,13 +1,13 @@
 """Exact join of texts with similar shingle sets, by a matrix of tokens and groups.
 
 Two sets that are similar enough differ in few shingles. So if the shingles are
-dealt by hash into more parts than that, the sets have a whole part in common,
-and this part is a token of both. Texts are put into groups of similar ones: each
-meets the first holder of each of its tokens, and links found there make groups.
-What is left to find are links between groups. The matrix holds the union of
-tokens of each group; how many shingles of a text other groups have at all bounds
-the size of its partners, and a group is opened for a text only if it has one of
-its tokens within these bounds. Every pair is confirmed on its full sets.
+dealt by hash into more parts than that, the sets have a whole part in common.
+Texts are put into groups of similar ones by these parts: each meets the first
+holder of each part, and links found there make groups. What is left are links
+between groups. The matrix holds the union of the rarest shingles of each group,
+by size of the text. The place of a shared shingle in a text's order of rarity
+bounds what the text can share with a group, and only groups within that bound
+are opened for it. Every pair is confirmed on its full sets.
 """
 
 from __future__ import annotations
@@ -112,31 +112,31 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def links_between_groups(held: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between texts of different ``groups`` that ``held`` (token, id, n) common tokens."""
-    placed = held.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    """Confirmed links (a, b) between texts of different ``groups`` that ``held`` (token, id) common tokens."""
+    placed = held.join(groups, "id", "left").select("token", "id", F.coalesce("component", "id").alias("group"))
     split = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    open_ = landed(placed.join(split.select("token"), "token"), "open-tokens")
-    texts = open_.select("id", "n", "group").distinct()
-
-    shingles = sets.join(texts, "id").select("id", "n", "group", F.explode("shingles").alias("shingle"))
-    elsewhere = (shingles.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                 .filter("low != high").select("shingle"))
-    # If a text shares at most c shingles with others, its partners have at most this many.
-    largest = F.floor(F.count("*") * (100 + percent) / percent + 1e-9) - F.col("n")
-    bounds = landed(shingles.join(elsewhere, "shingle").groupBy("id", "n").agg(largest.alias("largest"))
-                    .filter(F.col("largest") >= F.ceil(F.col("n") * percent / 100)).drop("n"), "partner-bounds")
-
-    # The smaller text of a pair stands in the matrix, the larger one asks.
+    open_ = placed.join(split.select("token"), "token").select("id", "group").distinct()
+
+    # Every text's shingles, those with the fewest holders first.
+    shingles = landed(sets.join(open_, "id").select("id", "group", F.explode("shingles").alias("shingle")), "open-shingles")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") != F.max("group")).alias("split"))
+    ordered = (shingles.join(holders, "shingle").groupBy("id", "group")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "split"))).alias("all"))
+               .select("id", "group", F.size("all").alias("n"), F.posexplode("all").alias("at", "s")).filter("s.split")
+               .select("id", "group", "n", "at", "s.shingle"))
+
+    # The first shingle that two texts share has all others behind it in both. The smaller text of a pair
+    # stands in the matrix, and the larger one asks for the sizes that such a rest allows.
     step = lambda n: F.floor(F.log(n) / math.log(FINE)).cast("int")
-    bounded = open_.join(bounds, "id")
-    members = bounded.filter("largest >= n").withColumn("step", step(F.col("n")))
-    matrix = members.select("token", "step", "group").distinct()
-    asking = bounded.withColumn("step", F.explode(F.sequence(step(F.col("n") * percent / 100),
-                                                             step(F.least("n", "largest")))))
-    opened = (asking.join(matrix.withColumnRenamed("group", "other"), ["token", "step"])
-              .filter("group != other").select("token", "step", "other", F.col("id").alias("b")))
-    pairs = (opened.join(members.select("token", "step", F.col("group").alias("other"), F.col("id").alias("a")),
-                         ["token", "step", "other"]).select("a", "b").distinct())
+    members = landed(ordered.filter(F.col("n") - F.col("at") >= least_shared(2 * F.col("n"), percent))
+                     .withColumn("step", step(F.col("n"))), "group-members")
+    matrix = members.select("shingle", "step", F.col("group").alias("other")).distinct()
+    fewest = F.col("n") * percent / 100
+    most = F.least("n", F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent + 1e-9) - F.col("n"))
+    asking = ordered.filter(most >= fewest).withColumn("step", F.explode(F.sequence(step(fewest), step(most))))
+    opened = asking.join(matrix, ["shingle", "step"]).filter("group != other").select("shingle", "step", "other", F.col("id").alias("b"))
+    pairs = (opened.join(members.select("shingle", "step", F.col("group").alias("other"), F.col("id").alias("a")),
+                         ["shingle", "step", "other"]).select("a", "b").distinct())
     return confirmed(pairs, sets, percent)
 
 
@@ -152,9 +152,9 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
                     "set-parts")
     texts = (signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest", "digest2")
              .agg(F.min("doc_id").alias("id"), F.min_by("tokens", "doc_id").alias("tokens")))
-    held = texts.select("id", "n", F.explode("tokens").alias("token"))
+    held = texts.select("id", F.explode("tokens").alias("token"))
     common = held.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
-    held = landed(held.join(common.hint("merge"), "token").select("token", "first", "id", "n"), "common-tokens")
+    held = landed(held.join(common.hint("merge"), "token").select("token", "first", "id"), "common-parts")
     ids = held.select("id").distinct()
     sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
                   .select("id", shingle_lists(shingle_words)("text").alias("shingles")).dropDuplicates(["id"]), "shingle-lists")
