@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources import commits
+from ..sources.sinks import write_table
 from .dedupe import keep_latest
 
 
@@ -53,18 +54,31 @@ def _stage(table_path: str, batch_id: int, attempt: str) -> str:
     return f"{table_path}/_staging/{int(batch_id):012d}/{attempt}"
 
 
+def finish_staged(spark: SparkSession, table_path: str, schema: StructType, partition_by: Sequence[str]) -> dict[int, str]:
+    """Publish batches that a stopped run staged but did not merge; returns all merged batches."""
+    merged_batches = commits.committed(spark, table_path)
+    for waiting, attempt in commits.committed(spark, f"{table_path}/_staging").items():
+        if waiting not in merged_batches:
+            _publish(spark, table_path, waiting, attempt, schema, partition_by)
+            merged_batches[waiting] = "merged"
+    return merged_batches
+
+
+def replace_partitions(rows: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str]) -> None:
+    """Put ``rows`` in place of the partitions they belong to, which they may have been read from."""
+    spark, attempt = rows.sparkSession, commits.new_attempt()
+    write_table(rows, _stage(table_path, batch_id, attempt), partition_by=partition_by)
+    commits.commit(spark, f"{table_path}/_staging", batch_id, attempt)
+    _publish(spark, table_path, batch_id, attempt, rows.schema, partition_by)
+
+
 def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: StructType,
                  keys: Sequence[str], partition_by: Sequence[str], order_col: str = "loaded_ts") -> bool:
     """Merge one delivery batch; returns False when the batch id was already committed."""
     spark = batch.sparkSession
-    merged_batches = commits.committed(spark, table_path)
-    if batch_id in merged_batches:
+    if batch_id in commits.committed(spark, table_path):
         return False
-    staging_root = f"{table_path}/_staging"
-    for waiting, attempt in commits.committed(spark, staging_root).items():
-        if waiting not in merged_batches:
-            _publish(spark, table_path, waiting, attempt, schema, partition_by)
-            merged_batches[waiting] = "merged"
+    merged_batches = finish_staged(spark, table_path, schema, partition_by)
     if batch_id in merged_batches:
         return True
     rows = batch.select(*schema.fieldNames())
@@ -86,10 +100,7 @@ def merge_latest(batch: DataFrame, table_path: str, batch_id: int, schema: Struc
             touched = touched | cond
         current = spark.read.schema(schema).parquet(table_path).filter(touched)
         merged = latest_rows(current.unionByName(merged), keys, order_col)
-    attempt = commits.new_attempt()
-    merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(_stage(table_path, batch_id, attempt))
-    commits.commit(spark, staging_root, batch_id, attempt)
-    _publish(spark, table_path, batch_id, attempt, schema, partition_by)
+    replace_partitions(merged.select(*schema.fieldNames()), table_path, batch_id, partition_by)
     return True
 
 

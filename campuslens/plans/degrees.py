@@ -15,6 +15,8 @@ from ..functions.numeric import round_half_even
 from ..functions.terms import term_year
 from ..sources.tables import Tables
 
+# Years after entry by which a cohort's graduates are counted.
+COHORT_YEARS = (4, 5, 6)
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 # Races that do not count as minority in programme-review demographics.
 NON_MINORITY = ("White", "Nonresident Alien", "Race and Ethnicity Unknown")
@@ -22,6 +24,27 @@ NON_MINORITY = ("White", "Nonresident Alien", "Race and Ethnicity Unknown")
 REVIEW_METRICS = ("count", "female", "international", "minority", "first generation", "transfer", "low income")
 
 
+def cohort_graduation_rates(term_enrollments: DataFrame, degrees_conferred: DataFrame) -> DataFrame:
+    """New undergraduates of each fall, and how many earned a bachelor's degree within 4, 5 and 6 years.
+
+    A count is null until the spring before its last fall appears among the awards.
+    """
+    cohort = (term_enrollments
+              .filter((F.col("snapshot") == "CENSUS") & (F.col("academic_career") == "UGRD")
+                      & (F.col("new_return_status") == "New") & (F.col("term_code") % 10 == 8))
+              .select(F.col("term_code").alias("entry_term"), "student_id").distinct())
+    degrees = degrees_conferred.filter(F.col("degree_level_num") == 1).select("student_id", "completion_term").distinct()
+    in_time = F.when(F.col("completion_term") >= F.col("entry_term"), F.col("completion_term"))
+    students = cohort.join(degrees, "student_id", "left").groupBy("entry_term", "student_id").agg(F.min(in_time).alias("done"))
+    last = degrees_conferred.agg(F.max("completion_term")).first()[0]
+    entry, counts = F.col("entry_term"), {n: F.col(f"graduated_{n}") for n in COHORT_YEARS}
+    judged = lambda n: F.lit(last) >= entry + 10 * n - 6
+    return (students.groupBy("entry_term")
+            .agg(F.count("*").alias("cohort"), *[F.count_if(F.col("done") < entry + 10 * n).alias(f"graduated_{n}") for n in counts])
+            .select("entry_term", "cohort", *[F.when(judged(n), c).alias(f"graduated_{n}") for n, c in counts.items()],
+                    *[F.when(judged(n), c / F.col("cohort")).alias(f"rate_{n}") for n, c in counts.items()]))
+
+
 def awards_by_cip_year(degrees_conferred: DataFrame) -> DataFrame:
     """Awards and distinct students per CIP code, degree level and completion year (nulls as values)."""
     return (degrees_conferred.withColumn("year", term_year("completion_term_desc"))
@@ -101,6 +124,11 @@ def program_review_metrics(term_enrollments: DataFrame, degrees_conferred: DataF
     return out.withColumn("value", round_half_even("value", 2))
 
 
+def cohort_graduation_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cohort_graduation_rates(t.term_enrollments, t.degrees_conferred)
+
+
 def awards_by_cip_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return awards_by_cip_year(Tables(spark, data_dir).degrees_conferred)
 
@@ -162,3 +190,18 @@ l AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (value FOR metric IN ("count", femal
       SELECT * FROM t UNPIVOT INCLUDE NULLS (value FOR metric IN (avg_time_to_degree, median_time_to_degree)))
 SELECT population, degree_level, term, metric, round_even(value * 100, 0) / 100 AS value FROM l
 """
+
+COHORT_GRADUATION_RATES_SQL = """
+WITH c AS (SELECT DISTINCT term_code AS entry_term, student_id FROM term_enrollments
+           WHERE snapshot = 'CENSUS' AND academic_career = 'UGRD' AND new_return_status = 'New' AND term_code % 10 = 8),
+g AS (SELECT entry_term, c.student_id, min(completion_term) AS done
+      FROM c LEFT JOIN degrees_conferred d ON d.student_id = c.student_id AND degree_level_num = 1 AND completion_term >= entry_term
+      GROUP BY ALL),
+n AS (SELECT entry_term, count(*) AS cohort, (SELECT max(completion_term) FROM degrees_conferred) - entry_term AS seen,
+             count(*) FILTER (WHERE done < entry_term + 40) AS g4, count(*) FILTER (WHERE done < entry_term + 50) AS g5,
+             count(*) FILTER (WHERE done < entry_term + 60) AS g6 FROM g GROUP BY entry_term)
+SELECT entry_term, cohort, CASE WHEN seen >= 34 THEN g4 END AS graduated_4, CASE WHEN seen >= 44 THEN g5 END AS graduated_5,
+       CASE WHEN seen >= 54 THEN g6 END AS graduated_6, graduated_4 / cohort AS rate_4, graduated_5 / cohort AS rate_5,
+       graduated_6 / cohort AS rate_6
+FROM n
+"""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import fold_punctuation, is_blank, recode, strip_text
+from ..functions.terms import term_code_year
+from ..functions.text import fold_punctuation, is_blank, not_equal_keep_null, recode, strip_text
 from ..operators.dedupe import duplicate_report, first_present_group, keep_first, keep_latest
 from ..operators.profile import frequency
 from ..sources.tables import Tables
@@ -19,6 +20,9 @@ from . import _sql
 
 PROGRAM_GROUPS = ("maj", "crt", "cos", "sp", "min", "mj2")
 PROGRAM_FIELDS = ("desc", "level", "degree", "cip")
+# Programme levels that lead to a degree, in both spellings of the registry, and certificates that do not.
+DEGREE_SEEKING_LEVELS = ("BA", "BACH", "CE", "CERT", "CO", "COS", "DO", "DOCT", "ED", "EDS", "JD", "MA", "MAST", "MD")
+UNCOUNTED_CERTIFICATES = ("92.0005", "92.0006")
 ENROLLMENT_KEY = ("student_id", "term_code", "snapshot")
 
 
@@ -137,6 +141,28 @@ def unduplicated_headcount(term_enrollments: DataFrame, uploaded_lists: DataFram
     return latest.groupBy("academic_career", "degree_level").agg(F.count(F.lit(1)).alias("headcount"))
 
 
+def annual_degree_seeking_headcount(term_enrollments: DataFrame, uploaded_lists: DataFrame) -> DataFrame:
+    """Distinct degree-seeking students per academic year (fall to summer) and career, for the federal aid report.
+
+    The latest census delivery of a term speaks for the student. Students count
+    if they take units for credit and their first programme has a degree-seeking
+    level; certificates in ``UNCOUNTED_CERTIFICATES`` do not lead to a degree.
+    """
+    excluded = uploaded_lists.filter(F.col("list_kind") == "excluded").select("student_id").dropna()
+    _, level, cip = first_present_group(PROGRAM_GROUPS, ("level", "cip"), lambda g: ~is_blank(f"{g}_desc"))
+    rows = census(term_enrollments).select(
+        "student_id", "term_code", "loaded_ts", "units_taken", "audit_only", "withdraw_cancel", level, cip,
+        F.when(F.col("academic_career") == "UGRD", "UGRD").otherwise("GRAD").alias("academic_career"))
+    latest = keep_latest(rows, ["student_id", "term_code"], ["loaded_ts"])
+    uncounted = (F.col("level") == "CERT") & F.coalesce(F.col("cip").isin(*UNCOUNTED_CERTIFICATES), F.lit(False))
+    counted = latest.filter((F.col("units_taken") > 0) & (F.col("audit_only") == "N") & not_equal_keep_null("withdraw_cancel", "C")
+                            & F.col("level").isin(*DEGREE_SEEKING_LEVELS) & ~uncounted)
+    start = term_code_year("term_code") - F.when(F.col("term_code") % 10 == 8, 0).otherwise(1)
+    return (counted.join(excluded, "student_id", "left_anti")
+            .groupBy(F.concat_ws("-", start, start + 1).alias("academic_year"), "academic_career")
+            .agg(F.count_distinct("student_id").alias("headcount")))
+
+
 def major_migration_matrix(term_enrollments: DataFrame, from_term: int = 1238,
                            to_term: int = 1248) -> DataFrame:
     """Students per (from_program, to_program) between two fall censuses, zero-filled.
@@ -257,6 +283,11 @@ def unduplicated_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unduplicated_headcount(t.term_enrollments, t.uploaded_lists)
 
 
+def annual_degree_seeking_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return annual_degree_seeking_headcount(t.term_enrollments, t.uploaded_lists)
+
+
 def major_migration_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return major_migration_matrix(Tables(spark, data_dir).term_enrollments)
 
@@ -402,3 +433,17 @@ SELECT race_ethnicity, count(*) AS n,
        round_even(CAST(count(*) AS DOUBLE) * 100.0 / (SELECT count(*) FROM p) * 100, 0) / 100 AS percent
 FROM p GROUP BY race_ethnicity
 """
+
+ANNUAL_DEGREE_SEEKING_HEADCOUNT_SQL = f"""
+WITH latest AS (SELECT * FROM term_enrollments WHERE snapshot = 'CENSUS'
+                QUALIFY row_number() OVER (PARTITION BY student_id, term_code ORDER BY loaded_ts DESC) = 1),
+r AS (SELECT student_id, academic_career, CASE {_FIRST_GROUP} END AS g,
+             2000 + (term_code // 10) % 100 - CASE WHEN term_code % 10 = 8 THEN 0 ELSE 1 END AS y
+      FROM latest WHERE units_taken > 0 AND audit_only = 'N' AND withdraw_cancel IS DISTINCT FROM 'C')
+SELECT y || '-' || (y + 1) AS academic_year, CASE WHEN academic_career = 'UGRD' THEN 'UGRD' ELSE 'GRAD' END AS academic_career,
+       count(DISTINCT student_id) AS headcount
+FROM r
+WHERE g.level IN {DEGREE_SEEKING_LEVELS} AND NOT (g.level = 'CERT' AND coalesce(g.cip IN {UNCOUNTED_CERTIFICATES}, false))
+  AND student_id NOT IN (SELECT student_id FROM uploaded_lists WHERE list_kind = 'excluded' AND student_id IS NOT NULL)
+GROUP BY 1, 2
+"""

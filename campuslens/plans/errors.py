@@ -95,6 +95,24 @@ def error_change_counts(error_rows: DataFrame, old: str = OLD_TAG, new: str = NE
         F.count_if(~F.col("in_old") & F.col("in_new")).alias("new"))
 
 
+def error_lifecycle(error_rows: DataFrame) -> DataFrame:
+    """One row per identity over all downloads: when it appeared, when it was fixed and whether it came back.
+
+    Downloads are ordered by tag. Each identity keeps the set of its downloads,
+    so one aggregate tells gaps from lasting errors; the list of all tags has one entry per download.
+    """
+    tags = sorted(r[0] for r in error_rows.select("download_tag").distinct().collect() if r[0] is not None)
+    all_tags = F.array(*map(F.lit, tags)).cast("array<string>")
+    place = lambda tag: F.array_position(all_tags, tag)
+    held = (error_rows.filter(F.col("download_tag").isNotNull()).groupBy(*IDENTITY)
+            .agg(F.array_sort(F.collect_set("download_tag")).alias("held")))
+    first, last = F.get("held", F.lit(0)), F.get("held", F.size("held") - 1)
+    return held.select(*IDENTITY, first.alias("first_download"), last.alias("last_download"),
+                       F.size("held").cast("bigint").alias("downloads"), (place(last) == len(tags)).alias("open"),
+                       F.get(all_tags, place(last).cast("int")).alias("fixed_in"),
+                       (F.size("held") < place(last) - place(first) + 1).alias("reopened"))
+
+
 def joined_notes(values: Column) -> Column:
     """Distinct non-null notes sorted and joined; null when there are none."""
     s = F.array_sort(F.collect_set(values))
@@ -178,6 +196,10 @@ def error_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_change_counts(Tables(spark, data_dir).error_rows)
 
 
+def error_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_lifecycle(Tables(spark, data_dir).error_rows)
+
+
 def error_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = error_change_log(Tables(spark, data_dir).error_rows)
     return write_change_log(log, f"{work_dir(spark, 'error_change_log')}/change_log")
@@ -279,3 +301,15 @@ SELECT substr(c.err_code, 1, 31) AS section, c.err_code,
        format('{{:,}} new, {{:,}} persisting and {{:,}} resolved rows', new, persisting, gone) AS summary
 FROM c LEFT JOIN a USING (err_code)
 """
+
+ERROR_LIFECYCLE_SQL = """
+WITH tags AS (SELECT download_tag, row_number() OVER (ORDER BY download_tag) AS pos,
+                     lead(download_tag) OVER (ORDER BY download_tag) AS following
+              FROM (SELECT DISTINCT download_tag FROM error_rows)),
+held AS (SELECT DISTINCT err_code, socsec1, state_id, field_values, download_tag FROM error_rows),
+e AS (SELECT err_code, socsec1, state_id, field_values, min(pos) AS a, max(pos) AS b, count(*) AS downloads
+      FROM held JOIN tags USING (download_tag) GROUP BY ALL)
+SELECT err_code, socsec1, state_id, field_values, f.download_tag AS first_download, l.download_tag AS last_download,
+       downloads, l.following IS NULL AS open, l.following AS fixed_in, downloads < b - a + 1 AS reopened
+FROM e JOIN tags f ON f.pos = a JOIN tags l ON l.pos = b
+"""

@@ -5,7 +5,8 @@ quarantines invalid rows with a reason and writes the valid, de-duplicated
 rows partitioned by term and snapshot, replacing only the partitions written.
 Rows that earlier deliveries brought into these partitions stay, and a row
 that is delivered again is not added again, so late deliveries complete a
-term and a rerun after a stop gives the same table.
+term and a rerun after a stop gives the same table. The new partitions are
+complete in a staging folder before they take the place of those they were read from.
 
 ``current_enrollment_upsert`` merges deliveries into a current table that
 keeps the latest delivery per student, term and snapshot (see
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.terms import term_code_of
-from ..operators.upsert import merge_latest, read_current
+from ..operators.upsert import finish_staged, merge_latest, read_current, replace_partitions
 from ..session import work_dir
 from ..sources.commits import exists
 from ..sources.schemas import ENROLLMENT_KEY, TERM_ENROLLMENTS
-from ..sources.sinks import read_back, write_table
+from ..sources.sinks import read_back
 from ..sources.tables import table_path
 
 # Valid snapshot names and the largest plausible credit load of a term.
@@ -54,14 +55,20 @@ def with_stored(delivered: DataFrame, table: str, by: Sequence[str]) -> DataFram
     return stored.select(*delivered.columns).exceptAll(delivered).union(delivered)
 
 
+def complete_partitions(delivered: DataFrame, table: str, by: Sequence[str]) -> None:
+    """Add ``delivered`` to the partitions of ``table``; a stop at any point loses no stored row."""
+    merged = finish_staged(delivered.sparkSession, table, delivered.schema, by)
+    replace_partitions(with_stored(delivered, table, by), table, max(merged, default=-1) + 1, by)
+
+
 def ingest_term_snapshots(spark: SparkSession, source_path: str, table: str, quarantine: str) -> DataFrame:
     """Validate and land delivered snapshot files; returns the landed table."""
     delivered = spark.read.schema(TERM_ENROLLMENTS).parquet(source_path)
     checked = delivered.withColumn("reason", invalid_reason(delivered))
     valid = checked.filter(F.col("reason").isNull()).drop("reason").distinct()
-    write_table(with_stored(valid, table, PARTITIONS), table, partition_by=PARTITIONS, replace_partitions=True)
+    complete_partitions(valid, table, PARTITIONS)
     bad = checked.filter(F.col("reason").isNotNull())
-    write_table(with_stored(bad, quarantine, ("reason",)), quarantine, partition_by=("reason",), replace_partitions=True)
+    complete_partitions(bad, quarantine, ("reason",))
     return read_back(valid, table)
 
 
