@@ -1,38 +1,22 @@
 """Consecutive pseudonyms numbered in key order, computed without a global sort task.
 
-A global ``dense_rank`` would pull every key into one partition.  Instead the
-distinct keys are range-partitioned, checkpointed (so partition membership is
-fixed even if a task is retried), numbered within each range, and shifted by
-the running total of the earlier ranges.  The offset table has one row per
-range partition, a bound set by the caller, so it is broadcast.
+The distinct keys are numbered range by range (see ``operators.positions``).
 
 Numbering in key order reveals that order: this is masking, not anonymisation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from .positions import number_in_order
 
 
 def consecutive_ranks(keys: DataFrame, key: str, name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """(key, rank): 1-based, gap-free rank of every distinct non-null key, ascending."""
-    spark = keys.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.select(key).dropna().distinct()
-              .repartitionByRange(n, key)
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(key)))
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    return (local.join(F.broadcast(offsets), "__part")
-            .select(key, (F.col("__offset") + F.col("__local")).cast("bigint").alias(name)))
+    return number_in_order(keys.select(key).dropna().distinct(), [key], name, partitions)
 
 
 def pseudonym(rank_col: str, prefix: str = "Student") -> F.Column:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .positions import number_in_order
+
 
 def pivot_count(df: DataFrame, index: Sequence[str], columns: str, values: Sequence | None = None) -> DataFrame:
     """Rows per index and column value, zero-filled; rows with a null column value are dropped."""
@@ -35,21 +37,16 @@ def pivot_unique(df: DataFrame, index: Sequence[str], columns: str, value: str,
     return df.groupBy(*index).pivot(columns, list(values) if values is not None else None).agg(cell)
 
 
-def spread_repeats(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[Column],
-                   max_repeats: int) -> DataFrame:
+def spread_repeats(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[Column]) -> DataFrame:
     """Repeated values per key as columns '<value> 1' .. '<value> n' in ``order_by`` order.
 
-    ``max_repeats`` fixes the width of the result (the number of output
-    columns), not the rows kept: a key with more values raises an error.
+    A first pass finds the key with the most values, which sets the width.
     """
-    # keeping at most max_repeats + 1 numbered rows lets Spark trim each key before the shuffle
-    numbered = (df.withColumn("__n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-                .filter(F.col("__n") <= max_repeats + 1))
-    guard = F.when(F.max("__n") > max_repeats, F.raise_error(F.lit(f"more than {max_repeats} values of {value}")))
+    numbered = df.withColumn("__n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    width = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     wide = numbered.groupBy(*keys).agg(
-        guard.alias("__guard"),
-        *[F.max(F.when(F.col("__n") == i, F.col(value))).alias(f"{value} {i}") for i in range(1, max_repeats + 1)])
-    return wide.drop("__guard")
+        F.max("__n").alias("__n"), *[F.max(F.when(F.col("__n") == i + 1, F.col(value))).alias(f"{value} {i + 1}") for i in range(width)])
+    return wide.drop("__n")
 
 
 def with_totals(df: DataFrame, measures: Sequence[str], flag: str = "is_total") -> DataFrame:
@@ -89,11 +86,12 @@ def align_by_position(a: DataFrame, b: DataFrame, order_a: Sequence[Column], ord
 
     Row positions need a total order on each side; prefer a key join whenever one exists.
     """
-    wa = Window.partitionBy(*by).orderBy(*order_a) if by else Window.orderBy(*order_a)
-    wb = Window.partitionBy(*by).orderBy(*order_b) if by else Window.orderBy(*order_b)
-    ra = a.withColumn("position", F.row_number().over(wa))
-    rb = b.withColumn("position", F.row_number().over(wb))
-    return ra.join(rb, [*by, "position"], "full")
+    def placed(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+        if not by:
+            return number_in_order(df, order)
+        return df.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+
+    return placed(a, order_a).join(placed(b, order_b), [*by, "position"], "full")
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order_by: Sequence[Column], name: str = "position") -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.categories import DEGREE_PRIORITY
 from ..functions.numeric import whole_number
 from ..functions.terms import term_ordinal
-from ..functions.text import recode, strip_text
+from ..functions.text import blank_to_null, recode, strip_text
 from ..operators.dedupe import keep_by_priority, keep_first
-from ..operators.reshape import pivot_mean
+from ..operators.reshape import pivot_mean, spread_repeats
 from ..session import work_dir
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import Tables
@@ -59,6 +59,39 @@ def interest_occurrence(applications: DataFrame) -> DataFrame:
                          F.row_number().over(w).cast("int").alias("occurrence"))
 
 
+def applicant_interest_columns(applications: DataFrame) -> DataFrame:
+    """One row per application with its distinct interests, in order of first appearance, in numbered columns.
+
+    Applications without any interest have a row too.
+    """
+    people = applications.groupBy("application_id").agg(F.max("student_id").alias("student_id"),
+                                                        F.max("application_term").alias("application_term"))
+    interests = (applications.select("application_id", blank_to_null(strip_text("subject_area_interest")).alias("interest"), "export_row")
+                 .filter("interest is not null").groupBy("application_id", "interest").agg(F.min("export_row").alias("first_row")))
+    wide = spread_repeats(interests, ["application_id"], "interest", [F.col("first_row"), F.col("interest")])
+    return people.join(wide, "application_id", "left")
+
+
+def first_year_test_profile(applications: DataFrame) -> DataFrame:
+    """Entering first-years per fall: how many submitted each admission test, and the quartiles of their best scores."""
+    entering = applications.filter((F.col("applicant_type") == "First-Year") & (F.col("enrollment_flag") == "Y")
+                                   & (F.col("application_term") % 10 == 8) & F.col("student_id").isNotNull())
+    first_years = entering.groupBy("application_term").agg(F.count_distinct("student_id").alias("first_years"))
+    text = strip_text("score")
+    test = ["application_term", "test_id", "test_component"]
+    best = (entering.filter(F.col("test_id").isin("SAT I", "ACT") & text.rlike("^[0-9]{1,4}$"))
+            .groupBy(*test, "student_id").agg(F.max(text.cast("int")).alias("score")))
+    # Scores have at most four digits, so counts per score are small however many students there are.
+    per_score = best.groupBy(*test, "score").agg(F.count("*").alias("students"))
+    group = Window.partitionBy(*test)
+    ranked = (per_score.withColumn("up_to", F.sum("students").over(group.orderBy("score")))
+              .withColumn("submitted", F.sum("students").over(group)))
+    quartile = lambda p: F.min(F.when(F.col("up_to") * 100 >= F.col("submitted") * p, F.col("score"))).alias(f"p{p}")
+    return (ranked.groupBy(*test).agg(F.sum("students").alias("submitted"), quartile(25), quartile(50), quartile(75))
+            .join(first_years, "application_term")
+            .select(*test, "first_years", "submitted", (F.col("submitted") / F.col("first_years")).alias("share"), "p25", "p50", "p75"))
+
+
 def clean_admissions_export(applications: DataFrame) -> DataFrame:
     """Distinct export rows with a parsed score and a status: ok, missing or invalid."""
     s = strip_text("score")
@@ -180,6 +213,14 @@ def ingest_admissions_export_job(spark: SparkSession, data_dir: str) -> DataFram
                                     work_dir(spark, "ingest_admissions_export"))
 
 
+def applicant_interest_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return applicant_interest_columns(Tables(spark, data_dir).applications)
+
+
+def first_year_test_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_year_test_profile(Tables(spark, data_dir).applications)
+
+
 def applicant_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicant_profile(Tables(spark, data_dir).applications)
 
@@ -294,3 +335,14 @@ SELECT major, avg(score) FILTER (WHERE c = 'ERWS') AS ERWS, avg(score) FILTER (W
 FROM (SELECT DISTINCT major FROM m) ms LEFT JOIN j USING (major) GROUP BY major
 HAVING count(j.score) > 0
 """
+
+FIRST_YEAR_TEST_PROFILE_SQL = f"""
+WITH e AS (SELECT *, {_sql.strip('score')} AS s FROM applications
+           WHERE applicant_type = 'First-Year' AND enrollment_flag = 'Y' AND application_term % 10 = 8 AND student_id IS NOT NULL),
+n AS (SELECT application_term, count(DISTINCT student_id) AS first_years FROM e GROUP BY 1),
+b AS (SELECT application_term, test_id, test_component, student_id, max(CAST(s AS INTEGER)) AS score FROM e
+      WHERE test_id IN ('SAT I', 'ACT') AND regexp_full_match(s, '[0-9]{{1,4}}') GROUP BY ALL)
+SELECT application_term, test_id, test_component, first_years, count(*) AS submitted, count(*) / first_years AS share,
+       quantile_disc(score, 0.25) AS p25, quantile_disc(score, 0.5) AS p50, quantile_disc(score, 0.75) AS p75
+FROM b JOIN n USING (application_term) GROUP BY application_term, test_id, test_component, first_years
+"""

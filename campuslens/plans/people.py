@@ -15,9 +15,10 @@ from ..functions.terms import term_ordinal, term_year
 from ..functions.text import email_login, norm_key, strip_text
 from ..operators.dedupe import keep_first
 from ..operators.masking import consecutive_ranks, pseudonym
+from ..operators.positions import number_in_order
 from ..operators.profile import frequency, profile
 from ..session import work_dir
-from ..sources.sinks import read_back, write_table
+from ..sources.sinks import read_back, replace_report, write_table
 from ..sources.tables import Tables
 from . import _sql
 
@@ -25,6 +26,9 @@ from . import _sql
 PROFILE_EXCLUDED = ("student_id", "full_name", "updated_ts")
 DEMOGRAPHICS = ("gender", "race_ethnicity", "citizenship_country", "first_generation", "low_income")
 ROSTER_KINDS = ("council_roster", "residence_roster", "pathway")
+# Lists whose students other systems are asked about, and columns that a practice extract holds.
+REQUEST_KINDS = ("council_roster", "residence_roster", "pathway", "deferral", "graduation_cohort")
+EXTRACT_COLUMNS = (*DEMOGRAPHICS, "admit_term")
 
 
 def lower_strip(c) -> F.Column:
@@ -237,6 +241,48 @@ def pseudonymize_students(students: DataFrame) -> DataFrame:
         "student_id", pseudonym("__rank").alias("pseudonym"))
 
 
+def student_request_list(uploaded_lists: DataFrame, students: DataFrame) -> DataFrame:
+    """Every student on a hand-made list, with the kinds and the number of lists, to request their records elsewhere.
+
+    An entry names its student by id or else by e-mail or login; it may match several students.
+    """
+    entries = uploaded_lists.filter(F.col("list_kind").isin(*REQUEST_KINDS)).select(
+        "student_id", norm_key("email").alias("key"), "list_kind", "list_name").distinct()
+    address, login = norm_key("email").alias("key"), norm_key("computing_id").alias("key")
+    known = (students.select("student_id", address).filter(F.col("key").contains("@"))
+             .union(students.select("student_id", login).filter(~F.col("key").contains("@"))))
+    by_id = entries.filter(F.col("student_id").isNotNull()).select("student_id", "list_kind", "list_name")
+    by_key = (entries.filter(F.col("student_id").isNull() & F.col("key").isNotNull()).drop("student_id")
+              .join(known, "key").select("student_id", "list_kind", "list_name"))
+    return by_id.union(by_key).groupBy("student_id").agg(F.array_sort(F.collect_set("list_kind")).alias("list_kinds"),
+                                                         F.count_distinct("list_name").alias("lists"))
+
+
+def publish_request_list(requests: DataFrame, path: str) -> DataFrame:
+    """Publish the list as a table and its ids, one to a line, as text files; both replace the former ones whole."""
+    stored = replace_report(requests, f"{path}/students")
+    replace_report(stored.select(F.col("student_id").cast("string").alias("value")), f"{path}/student_ids", fmt="text")
+    return stored
+
+
+def unlinked_student_extract(students: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
+    """Each of ``columns`` with its real values in a random order of its own, so that no row belongs to a student."""
+    found = None
+    for column in columns:
+        dealt = number_in_order(students.select(column, F.rand().alias("__at")), ["__at"], "row_no").drop("__at")
+        found = dealt if found is None else found.join(dealt, "row_no")
+    return found.select("row_no", *columns)
+
+
+def student_request_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return publish_request_list(student_request_list(t.uploaded_lists, t.students), work_dir(spark, "student_request_list"))
+
+
+def unlinked_student_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unlinked_student_extract(Tables(spark, data_dir).students)
+
+
 def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(Tables(spark, data_dir).students)
 
@@ -456,3 +502,12 @@ FROM d LEFT JOIN r USING (student_id) LEFT JOIN t USING (student_id)
 PSEUDONYMIZE_STUDENTS_SQL = """
 SELECT student_id, 'Student ' || dense_rank() OVER (ORDER BY student_id) AS pseudonym FROM students
 """
+
+STUDENT_REQUEST_LIST_SQL = f"""
+WITH e AS (SELECT student_id, {_sql.norm('email')} AS key, list_kind, list_name FROM uploaded_lists WHERE list_kind IN {REQUEST_KINDS}),
+k AS (SELECT student_id, {_sql.norm('email')} AS key FROM students WHERE contains(email, '@')
+      UNION ALL SELECT student_id, {_sql.norm('computing_id')} FROM students WHERE NOT contains(computing_id, '@')),
+m AS (SELECT student_id, list_kind, list_name FROM e WHERE student_id IS NOT NULL
+      UNION ALL SELECT k.student_id, list_kind, list_name FROM e JOIN k USING (key) WHERE e.student_id IS NULL)
+SELECT student_id, list_sort(list(DISTINCT list_kind)) AS list_kinds, count(DISTINCT list_name) AS lists FROM m GROUP BY 1
+"""

@@ -15,11 +15,15 @@ distinct counts.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.categories import DEGREE_PRIORITY, category_rank
 from ..functions.text import fold_punctuation, map_values, recode, strip_text
+from ..operators.columns import transpose_answers
 from ..operators.dedupe import keep_first
 from ..sources.tables import Tables
 from .admissions import admission_survivor
@@ -210,6 +214,33 @@ def graduate_survey_answers(survey_questions: DataFrame, term_enrollments: DataF
                             survey_students(term_enrollments, degrees_conferred, applications, students))
 
 
+def column_names(questions: Sequence[str]) -> list[str]:
+    """The questions as names that differ in more than case: a repeated one gets its number behind it."""
+    seen, names = Counter(), []
+    for question in questions:
+        name = question
+        while seen[name.lower()]:
+            seen[question.lower()] += 1
+            name = f"{question} ({seen[question.lower()]})"
+        seen[name.lower()] += 1
+        names.append(name)
+    return names
+
+
+def questionnaire_template_row(survey_questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answered form as one row with a column per question in form order; open questions are null.
+
+    The form is small and fixed, so its questions are read first to name the columns.
+    """
+    form = survey_questions.select("question_id", "question").orderBy("question_id").collect()
+    row = transpose_answers(answers, "question_id", "value", [r.question_id for r in form])
+    return row.toDF(*column_names([r.question for r in form]))
+
+
+def questionnaire_template_row_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questionnaire_template_row(Tables(spark, data_dir).survey_questions, graduate_survey_answers_job(spark, data_dir))
+
+
 def question_dataset_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return question_dataset_routing(Tables(spark, data_dir).survey_questions)
 

@@ -30,7 +30,7 @@ def test_pivot_unique_raises_on_duplicate_cell(people):
 
 def test_spread_repeats(spark):
     df = spark.createDataFrame([(1, 2, "x"), (1, 1, "y"), (2, 1, "z")], "id long, r long, v string")
-    out = {r[0]: (r[1], r[2]) for r in rows_of(reshape.spread_repeats(df, ["id"], "v", [F.col("r")], 2))}
+    out = {r[0]: (r[1], r[2]) for r in rows_of(reshape.spread_repeats(df, ["id"], "v", [F.col("r")]))}
     assert out == {1: ("y", "x"), 2: ("z", None)}
 
 
