@@ -59,3 +59,13 @@ def test_nth_table(spark):
     first, second, third = df.select(first_table_rows("html"), first_table_rows("html", 1),
                                      first_table_rows("html", 2)).collect()[0]
     assert first == [["a"]] and second == [["h"], ["v"]] and third == []
+
+
+def test_nested_tables_stay_inside_their_cell(spark):
+    from campuslens.sources.pages import first_table_rows
+    inner = "<table><tr><td>x</td><td>y <TABLE><tr><th>z</th></tr></TABLE></td></tr><tr><td>w</td></tr></table>"
+    page = f"</table><p>a</p><table id=1><tr><th>A</th><th>B</th></tr><tr><td>1</td><td>in {inner} out</td></tr><tr><td>2</td></tr></table>" \
+           "<table><tr><td>later</td></tr></table><table><tr><td>open</td></tr>"
+    found = spark.createDataFrame([(page,)], "html string").select(*[first_table_rows("html", i) for i in (0, 1, 3, 4, 5)]).first()
+    squeezed = [[[" ".join(c.split()) for c in row] for row in table] for table in found]
+    assert squeezed == [[["A", "B"], ["1", "in x y z w out"], ["2"]], [["x", "y z"], ["w"]], [["later"]], [["open"]], []]
