@@ -93,12 +93,12 @@ def fly(sizes: list[float], chances: list[float], rng: random.Random, land: bool
     return chances
 
 
-def flight(seed: str, land: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """:func:`fly` for the rows of one source and bucket."""
+def flight(seed: str) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """:func:`fly` for the rows of one source and bucket; the only bucket of a source lands."""
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id")
         rng = random.Random(f"{seed} {key[0]} {key[1]}")
-        return group.assign(chance=fly(group["size"].tolist(), group["chance"].tolist(), rng, land))
+        return group.assign(chance=fly(group["size"].tolist(), group["chance"].tolist(), rng, group["buckets"].iloc[0] == 1))
 
     return run
 
@@ -107,14 +107,16 @@ def draw(items: DataFrame, bucket_rows: int, seed: int) -> DataFrame:
     """``items`` (doc_id, source, size, chance) with every chance moved to 0 or 1."""
     decided, level = [], 0
     while True:
-        buckets = -(-items.count() // bucket_rows)
-        last = buckets <= 1
-        bucket = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.lit(max(1, buckets)))
-        moved = landed(items.groupBy("source", bucket.alias("bucket")).applyInPandas(flight(f"{seed} {level}", last), items.schema), "mix-flight")
-        decided.append(moved.filter("chance in (0, 1)"))
-        if last:
+        # A bucket leaves two rows open at most, so every source soon fits into one and lands.
+        sources = items.groupBy(F.col("source").alias("__source")).agg(F.ceil(F.count("*") / bucket_rows).alias("buckets"))
+        placed = (items.join(sources, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+                  .withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(level)), "buckets")))
+        moved = landed(placed.groupBy("source", "bucket").applyInPandas(flight(f"{seed} {level}"), placed.schema), "mix-flight")
+        decided.append(moved.filter("chance in (0, 1)").select(*items.columns))
+        left = moved.filter("chance not in (0, 1)").select(*items.columns)
+        if left.isEmpty():
             break
-        items, level = moved.filter("chance not in (0, 1)"), level + 1
+        items, level = left, level + 1
     result = decided[0]
     for more in decided[1:]:
         result = result.union(more)
