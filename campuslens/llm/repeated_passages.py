@@ -25,6 +25,8 @@ ANCHOR = 16
 
 RUNS_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, windows: int, again: boolean>>"
 
+#: Texts that share a ``doc_id`` are told apart by a hash, and equal rows fare alike.
+ROW = ["doc_id", "row"]
 
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` neighbours, by doubling."""
@@ -97,30 +99,30 @@ def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, windows): runs of 50-byte windows that start in a document with a smaller ``doc_id`` too."""
+    """(doc_id, row, start, windows): runs of 50-byte windows that start in a document with a smaller ``doc_id`` too."""
     found = F.explode(F.arrow_udf(anchored_runs, RUNS_TYPE)("text"))
-    runs = landed(docs.filter("doc_id is not null").select("doc_id", found.alias("r")).select("doc_id", "r.*"), "anchored-runs")
+    runs = landed(docs.filter("doc_id is not null").select(*ROW, found.alias("r")).select(*ROW, "r.*"), "anchored-runs")
     contents = landed(runs.filter("not again").groupBy("anchor", "content")
-                      .agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.max("doc_id").alias("last")),
+                      .agg(F.min(F.struct(*ROW, "start", "windows")).alias("first"), F.max("doc_id").alias("last")),
                       "run-contents")
     copied = contents.filter("last > first.doc_id").select("anchor", "content", F.col("first.doc_id").alias("earliest"))
-    settled = runs.join(copied, ["anchor", "content"]).filter("doc_id > earliest").select("doc_id", "start", "windows")
+    settled = runs.join(copied, ["anchor", "content"]).filter("doc_id > earliest").select(*ROW, "start", "windows")
 
     varied = (contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("first.doc_id").alias("low"),
                                              F.max("first.doc_id").alias("high"))
               .filter("contents > 1 and low < high").select("anchor"))
     unsettled = contents.join(varied, "anchor").select("anchor", "content", "first.*")
     # The first document may hold the same bytes several times; every place of them is still open.
-    further = (runs.filter("again").join(unsettled.select("doc_id", "anchor", "content"), ["doc_id", "anchor", "content"])
-               .select("doc_id", "start", "windows"))
-    open_runs = (unsettled.select("doc_id", "start", "windows").union(further)
-                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+    further = (runs.join(unsettled.select("doc_id", "anchor", "content", F.col("row").alias("first_row")), ["doc_id", "anchor", "content"])
+               .filter("again or row != first_row").select(*ROW, "start", "windows"))
+    open_runs = (unsettled.select(*ROW, "start", "windows").union(further)
+                 .groupBy(*ROW).agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
     ranked = F.arrow_udf(window_hashes, "array<struct<window: bigint, start: int>>")
-    windows = landed(docs.join(open_runs, "doc_id").select("doc_id", F.explode(ranked("text", "runs")).alias("w"))
-                     .select("doc_id", "w.*"), "open-windows")
+    windows = landed(docs.dropDuplicates(ROW).join(open_runs, ROW).select(*ROW, F.explode(ranked("text", "runs")).alias("w"))
+                     .select(*ROW, "w.*"), "open-windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
     single = (windows.join(earliest.filter("last > earliest"), "window").filter("doc_id > earliest")
-              .select("doc_id", "start", F.lit(1).alias("windows")))
+              .select(*ROW, "start", F.lit(1).alias("windows")))
     return settled.union(single)
 
 
@@ -131,10 +133,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     null text is empty, and rows that share a ``doc_id`` do not shorten each other.
     A row without ``doc_id`` stays whole and shortens no other.
     """
-    docs = docs.select("doc_id", "text")
-    runs = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
+    runs = repeated_windows(docs).groupBy(*ROW).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     left = F.arrow_udf(without_runs, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
-    return docs.join(runs, "doc_id", "left").select("doc_id", left("text", "runs").alias("d")).select("doc_id", "d.*")
+    return docs.join(runs, ROW, "left").select("doc_id", left("text", "runs").alias("d")).select("doc_id", "d.*")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_every_repeat_of_an_earlier_passage_goes(spark):
         [(0, 0, passage.encode()), (0, 0, texts[0][1].encode()), (5 * len(passage), 5, b"\n" * 5)]
 
 
+def test_texts_under_one_id_do_not_shorten_each_other(spark):
+    rng = random.Random(21)
+    passage, more = prose(rng, "en", 30), prose(rng, "en", 25)
+    texts = [(1, passage), (2, f"A {passage}"), (2, f"Quite different: {passage} {more}"), (2, f"A {passage}"), (3, more), (2, None)]
+    found = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == \
+        [(1, passage), (2, ""), (2, "A "), (2, "A "), (2, f"Quite different:  {more}"), (3, "")]
+
+
 def test_quality_counts_match_brute_force(docs, rows):
     texts = {i: t or "" for i, t, *_ in rows}
     for row in apply_quality_rules(docs).collect():
@@ -151,6 +160,16 @@ def test_mix_meets_its_targets(docs):
     assert share_out([10, 1000, 0], [5, 1, 1], 3) == [30, 980, 0]
 
 
+def test_mix_ends_with_more_sources_than_a_bucket_holds(spark):
+    rng = random.Random(22)
+    docs = [(i, "w " * rng.randrange(1, 60), f"s{i % 40}") for i in range(400)]
+    plan = plan_mix(spark.createDataFrame(docs, "doc_id long, text string, source string"), bucket_rows=20).collect()
+    assert len(plan) == 400 and {r.copies for r in plan} <= {0, 1, 2, 3}
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= max(r["size"] for r in own)
+
+
 def test_documents_without_id_stay(spark):
     rng = random.Random(12)
     one, two, three = (prose(rng, "en", 60) for _ in range(3))
