@@ -252,5 +252,6 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.filter(~held_out()).join(labels, "doc_id"))
+    # One way to join at every size: labels that fit into memory today may not tomorrow.
+    model = train_toxicity_model(docs.filter(~held_out()).join(labels.hint("merge"), "doc_id"))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
