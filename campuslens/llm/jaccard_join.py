@@ -115,15 +115,16 @@ def links_between_groups(held: DataFrame, groups: DataFrame, sets: DataFrame, pe
     """Confirmed links (a, b) between texts of different ``groups`` that ``held`` (token, id) common tokens."""
     placed = held.join(groups, "id", "left").select("token", "id", F.coalesce("component", "id").alias("group"))
     split = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    open_ = placed.join(split.select("token"), "token").select("id", "group").distinct()
+    open_ = landed(placed.join(split.select("token"), "token").select("id", "group").distinct(), "open-texts")
 
-    # Every text's shingles, those with the fewest holders first.
-    shingles = landed(sets.join(open_, "id").select("id", "group", F.explode("shingles").alias("shingle")), "open-shingles")
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") != F.max("group")).alias("split"))
-    ordered = (shingles.join(holders, "shingle").groupBy("id", "group")
-               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "split"))).alias("all"))
-               .select("id", "group", F.size("all").alias("n"), F.posexplode("all").alias("at", "s")).filter("s.split")
-               .select("id", "group", "n", "at", "s.shingle"))
+    # Every text's shingles in one order: first those that no other group has, then those with the fewest holders.
+    shingles = sets.join(open_, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    holders = (shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high"))
+               .filter("low != high").select("shingle", "holders"))
+    ordered = (shingles.join(holders, "shingle").groupBy("id", "group", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("last"))
+               .select("id", "group", "n", (F.col("n") - F.size("last")).alias("before"), F.posexplode("last").alias("at", "s"))
+               .select("id", "group", "n", (F.col("before") + F.col("at")).alias("at"), "s.shingle"))
 
     # The first shingle that two texts share has all others behind it in both. The smaller text of a pair
     # stands in the matrix, and the larger one asks for the sizes that such a rest allows.
@@ -146,16 +147,20 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     Texts are linked if they share ``percent`` of their joint distinct
     shingles; ``component_id`` is the smallest ``doc_id`` that links lead to. Texts
     without words are linked with nothing. Rows without ``doc_id`` stay without
-    ``component_id`` unless their text has a copy with one.
+    ``component_id`` unless their text has a copy with one. Ids should be unique: of several texts
+    under one id, only one is compared with others.
     """
     signed = landed(docs.select("doc_id", set_parts(shingle_words, percent)("text").alias("s")).select("doc_id", "s.*"),
                     "set-parts")
-    texts = (signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest", "digest2")
-             .agg(F.min("doc_id").alias("id"), F.min_by("tokens", "doc_id").alias("tokens")))
-    held = texts.select("id", F.explode("tokens").alias("token"))
+    # One text stands for all with the same set. Few are copies, so these are sorted out, not the others gathered.
+    same = signed.filter("n > 0").groupBy("n", "digest", "digest2").agg(F.min("doc_id").alias("id"))
+    copies = landed(signed.select("doc_id", "n", "digest", "digest2").join(same, ["n", "digest", "digest2"])
+                    .filter("doc_id != id").select("doc_id").distinct(), "copies")
+    held = (signed.filter("doc_id is not null").join(copies, "doc_id", "left_anti")
+            .select(F.col("doc_id").alias("id"), F.explode("tokens").alias("token")))
     common = held.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
     held = landed(held.join(common.hint("merge"), "token").select("token", "first", "id"), "common-parts")
-    ids = held.select("id").distinct()
+    ids = landed(held.select("id").distinct(), "open-ids")
     sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
                   .select("id", shingle_lists(shingle_words)("text").alias("shingles")).dropDuplicates(["id"]), "shingle-lists")
 
@@ -167,8 +172,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     if not more.isEmpty():
         groups = connected_components(no_nodes, links.union(more)).withColumnRenamed("node", "id")
 
-    classes = (signed.filter("n > 0").groupBy("n", "digest", "digest2").agg(F.min("doc_id").alias("id"))
-               .join(groups, "id", "left").select("n", "digest", "digest2", F.coalesce("component", "id").alias("component")))
+    classes = (same.join(groups, "id", "left").select("n", "digest", "digest2", F.coalesce("component", "id").alias("component")))
     return (signed.drop("tokens").join(classes, ["n", "digest", "digest2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
