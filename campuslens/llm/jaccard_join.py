@@ -129,12 +129,13 @@ def links_between_groups(held: DataFrame, groups: DataFrame, sets: DataFrame, pe
     # The first shingle that two texts share has all others behind it in both. The smaller text of a pair
     # stands in the matrix, and the larger one asks for the sizes that such a rest allows.
     step = lambda n: F.floor(F.log(n) / math.log(FINE)).cast("int")
-    members = landed(ordered.filter(F.col("n") - F.col("at") >= least_shared(2 * F.col("n"), percent))
-                     .withColumn("step", step(F.col("n"))), "group-members")
-    matrix = members.select("shingle", "step", F.col("group").alias("other")).distinct()
     fewest = F.col("n") * percent / 100
     most = F.least("n", F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent + 1e-9) - F.col("n"))
-    asking = ordered.filter(most >= fewest).withColumn("step", F.explode(F.sequence(step(fewest), step(most))))
+    leading = landed(ordered.filter(most >= fewest), "leading-shingles")
+    members = (leading.filter(F.col("n") - F.col("at") >= least_shared(2 * F.col("n"), percent))
+               .withColumn("step", step(F.col("n"))))
+    matrix = members.select("shingle", "step", F.col("group").alias("other")).distinct()
+    asking = leading.withColumn("step", F.explode(F.sequence(step(fewest), step(most))))
     opened = asking.join(matrix, ["shingle", "step"]).filter("group != other").select("shingle", "step", "other", F.col("id").alias("b"))
     pairs = (opened.join(members.select("shingle", "step", F.col("group").alias("other"), F.col("id").alias("a")),
                          ["shingle", "step", "other"]).select("a", "b").distinct())
