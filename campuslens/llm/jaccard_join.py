@@ -16,19 +16,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..sources.tables import read_table
-from .byte_text import mix
-from .near_copies import fewer_links, shingle_sets
+from .byte_text import mix, shingle_sets
+from .shingle_links import confirmed, fewer_links, links_between_groups, open_texts, shingle_lists
 from .storage import landed
 
 #: Ratio between the sizes at the edges of a class; texts of one class are dealt into equally many parts.
 CLASS = 1.25
-#: Ratio between sizes that are told apart when groups are opened.
-FINE = 1.01
 
 
 def number_of_parts(level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,62 +84,6 @@ def set_parts(size: int, percent: int):
     return F.arrow_udf(run, "struct<n: bigint, digest: bigint, digest2: bigint, tokens: array<bigint>>")
 
 
-def shingle_lists(size: int):
-    """Arrow function: the distinct shingles of a text as numbers."""
-    def run(texts: pa.Array) -> pa.Array:
-        sizes, shingles = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
-        for _, found, offsets in shingle_sets(texts, size):
-            sizes.append(np.diff(offsets))
-            shingles.append(found)
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(shingles).view(np.int64))
-
-    return F.arrow_udf(run, "array<bigint>")
-
-
-def least_shared(total: Column, percent: int) -> Column:
-    """Shingles that two sets of ``total`` shingles together must share."""
-    return F.ceil(total * percent / (100 + percent) - 1e-9)
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the distinct pairs (a, b), those that are similar enough."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = F.size("of_a") + F.size("of_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(F.size(F.array_intersect("of_a", "of_b")) >= least_shared(both, percent)).select("a", "b"))
-
-
-def links_between_groups(held: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between texts of different ``groups`` that ``held`` (token, id) common tokens."""
-    placed = held.join(groups, "id", "left").select("token", "id", F.coalesce("component", "id").alias("group"))
-    split = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    open_ = landed(placed.join(split.select("token"), "token").select("id", "group").distinct(), "open-texts")
-
-    # Every text's shingles in one order: first those that no other group has, then those with the fewest holders.
-    shingles = sets.join(open_, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    holders = (shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high"))
-               .filter("low != high").select("shingle", "holders"))
-    ordered = (shingles.join(holders, "shingle").groupBy("id", "group", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("last"))
-               .select("id", "group", "n", (F.col("n") - F.size("last")).alias("before"), F.posexplode("last").alias("at", "s"))
-               .select("id", "group", "n", (F.col("before") + F.col("at")).alias("at"), "s.shingle"))
-
-    # The first shingle that two texts share has all others behind it in both. The smaller text of a pair
-    # stands in the matrix, and the larger one asks for the sizes that such a rest allows.
-    step = lambda n: F.floor(F.log(n) / math.log(FINE)).cast("int")
-    fewest = F.col("n") * percent / 100
-    most = F.least("n", F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent + 1e-9) - F.col("n"))
-    leading = landed(ordered.filter(most >= fewest), "leading-shingles")
-    members = (leading.filter(F.col("n") - F.col("at") >= least_shared(2 * F.col("n"), percent))
-               .withColumn("step", step(F.col("n"))))
-    matrix = members.select("shingle", "step", F.col("group").alias("other")).distinct()
-    asking = leading.withColumn("step", F.explode(F.sequence(step(fewest), step(most))))
-    opened = asking.join(matrix, ["shingle", "step"]).filter("group != other").select("shingle", "step", "other", F.col("id").alias("b"))
-    pairs = (opened.join(members.select("shingle", "step", F.col("group").alias("other"), F.col("id").alias("a")),
-                         ["shingle", "step", "other"]).select("a", "b").distinct())
-    return confirmed(pairs, sets, percent)
-
-
 def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs``.
 
@@ -169,7 +111,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     pairs = held.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = landed(fewer_links(confirmed(pairs, sets, percent)), "links")
     groups = connected_components(no_nodes, links).withColumnRenamed("node", "id")
-    more = landed(links_between_groups(held.drop("first"), groups, sets, percent), "more-links")
+    more = landed(links_between_groups(open_texts(held.drop("first"), groups), sets, percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(no_nodes, links.union(more)).withColumnRenamed("node", "id")
 

@@ -1,65 +1,58 @@
 """Near copies by an inverted index over MinHash signatures.
 
-Texts with equal shingle sets are one class, and one text stands for it. Every
-coordinate of its signature, with the value there, is a term of an inverted
-index, kept apart by size of the text. Texts that agree in ``MATCHES`` of
-``COORDINATES`` terms must share ``SHARED`` of their
-``COORDINATES - MATCHES + SHARED`` rarest, so only those are posted (the
-prefix); the long lists of common terms are never merged, but compared for the
-pairs found (the skipped part). The full shingle sets confirm every link.
+Texts with equal shingle sets are one class, and one text stands for it. A
+coordinate of its signature holds the least of the set under ``WIDTH`` hash
+functions, so that unrelated texts hardly ever agree in one. Every coordinate,
+with its value, is a term of an inverted index, kept apart by size of the text.
+Texts that agree in enough of their terms must share ``SHARED`` of the rarest,
+so only those are posted (the prefix); the long lists of common terms are never
+merged (the skipped part).
+
+Lists are not expanded into pairs. Each text meets the heads of its lists with
+which it collides most. Texts whose lists still hold another group then meet by
+their rarest shingles. The full shingle sets confirm every link.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ..operators.graph import connected_components
 from ..sources.tables import read_table
-from .byte_text import LOWER, mix, range_hashes, running, shingle_hashes, text_slices, word_ranges
+from .byte_text import PAIR, mix, shingle_sets
+from .shingle_links import confirmed, fewer_links, links_between_groups, open_texts, shingle_lists
 from .storage import landed
 
-COORDINATES = 48
-#: Two texts with a similarity of 0.8 agree in fewer coordinates once in 100,000 times.
-MATCHES = 25
+COORDINATES = 32
+#: Hash functions in one coordinate.
+WIDTH = 3
+#: How often two texts at the limit of similarity may agree in too few coordinates.
+MISSED = 1e-5
 #: Collisions within the posted terms that make a pair worth comparing.
-SHARED = 4
+SHARED = 2
+#: Heads that each text is compared with; links that need others are found by rare shingles.
+HEADS = 2
 #: Ratio between the sizes at the edges of a class.
 SIZE_CLASS = 0.5
 
 _RNG = np.random.default_rng(90210)
-FACTORS = _RNG.integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
-MASKS = _RNG.integers(0, 2**64 - 1, COORDINATES, np.uint64)
-
+FACTORS = _RNG.integers(0, 2**31, (COORDINATES, WIDTH), np.uint32) * np.uint32(2) + np.uint32(1)
+MASKS = _RNG.integers(0, 2**32 - 1, (COORDINATES, WIDTH), np.uint32)
 
-def shingle_sets(texts: pa.Array, size: int):
-    """(first row, sorted distinct shingles, offsets by text) slice by slice.
 
-    Letters A to Z are lower-cased. A text with fewer words than ``size`` has
-    its whole sequence as the only shingle, one without words has none.
-    """
-    for first, data, offsets in text_slices(texts):
-        data = LOWER[data]
-        starts, ends, owner = word_ranges(data, offsets)
-        words = range_hashes(data, starts, ends)
-        shingles, at = shingle_hashes(words, owner, size)
-        docs = owner[at]
-        count = np.bincount(owner, minlength=len(offsets) - 1)
-        begin = np.cumsum(count) - count
-        short = np.flatnonzero((count > 0) & (count < size))
-        whole = np.array([int(mix(np.array([hash(tuple(words[begin[d]:begin[d] + count[d]].tolist())) & (2**64 - 1)],
-                                           np.uint64))[0]) for d in short], np.uint64)
-        shingles, docs = np.concatenate((shingles, whole)), np.concatenate((docs, short))
-        # The text in the upper 16 bits and 48 bits of the hash: one plain sort orders both.
-        keys = np.sort((docs.astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16)))
-        new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        keys = keys[new]
-        yield (first, keys & np.uint64(2**48 - 1),
-               running(np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(count))))
+def least_matches(percent: int) -> int:
+    """Coordinates in which two texts that share ``percent`` of their shingles agree, but for ``MISSED`` of the cases."""
+    agree, below = (percent / 100) ** WIDTH, 0.0
+    for matches in range(COORDINATES + 1):
+        below += math.comb(COORDINATES, matches) * agree**matches * (1 - agree) ** (COORDINATES - matches)
+        if below > MISSED:
+            return max(matches, SHARED)
+    return COORDINATES
 
 
 def signatures(size: int):
@@ -67,7 +60,7 @@ def signatures(size: int):
     def run(texts: pa.Array) -> pa.Array:
         n = np.zeros(len(texts), np.int64)
         digest = np.zeros((2, len(texts)), np.uint64)
-        terms = np.zeros((len(texts), COORDINATES), np.int64)
+        terms = np.zeros((len(texts), COORDINATES), np.uint64)
         for first, shingles, offsets in shingle_sets(texts, size):
             counts = np.diff(offsets)
             rows = first + np.flatnonzero(counts)
@@ -77,35 +70,22 @@ def signatures(size: int):
             begins = offsets[:-1][counts > 0]
             mixed = mix(shingles + np.uint64(1))
             digest[0, rows] = np.add.reduceat(mixed, begins)
-            digest[1, rows] = np.add.reduceat(mix(mixed ^ MASKS[0]), begins)
+            digest[1, rows] = np.add.reduceat(mix(mixed), begins)
+            short = (mixed >> np.uint64(32)).astype(np.uint32)
             for j in range(COORDINATES):
-                least = np.minimum.reduceat((mixed ^ MASKS[j]) * FACTORS[j], begins) >> np.uint64(16)
-                terms[rows, j] = (least + (np.uint64(j) << np.uint64(48))).astype(np.int64)
-        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES, terms.ravel())
+                value = np.full(len(rows), j, np.uint64)
+                for mask, factor in zip(MASKS[j], FACTORS[j]):
+                    value = mix(value * PAIR + np.minimum.reduceat((short ^ mask) * factor, begins))
+                terms[rows, j] = value
+        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES, terms.ravel().view(np.int64))
         return pa.StructArray.from_arrays([pa.array(n), *map(pa.array, digest.view(np.int64)), lists],
                                           ["n", "digest", "digest2", "terms"])
 
     return F.arrow_udf(run, "struct<n: bigint, digest: bigint, digest2: bigint, terms: array<bigint>>")
 
 
-def packed_shingles(size: int):
-    """Arrow function: the sorted shingle set as 8-byte numbers."""
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles[a:b].tobytes() for _, shingles, offsets in shingle_sets(texts, size)
-                         for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
-
-    return F.arrow_udf(run, "binary")
-
-
-@F.arrow_udf(LongType())
-def shared_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Size of the intersection of two packed sets."""
-    sets = lambda column: (np.frombuffer(x.as_py(), np.uint64) for x in column)
-    return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(sets(a), sets(b))], pa.int64())
-
-
 def posted_terms(texts: DataFrame, percent: int) -> DataFrame:
-    """(term, id, n): the rarest terms of every text, less those that no text of similar size has.
+    """(token, id, n): the rarest terms of every text, less those that no text of similar size has.
 
     A text near the upper edge of its size class is posted in the next one too.
     """
@@ -113,39 +93,23 @@ def posted_terms(texts: DataFrame, percent: int) -> DataFrame:
     classes = F.sequence(level(F.col("n")), level(F.col("n") * 100 / percent))
     terms = (texts.select("id", "n", "terms", F.explode(classes).alias("level"))
              .select("id", "n", "level", F.explode("terms").alias("term"))
-             .withColumn("term", F.xxhash64("term", "level")))
-    common = terms.groupBy("term").agg(F.count("*").alias("texts")).filter("texts > 1")
-    shared = (terms.join(common, "term").groupBy("id", "n", "level")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "term"))).alias("terms")))
-    room = F.lit(SHARED - MATCHES) + F.size("terms")
+             .select("id", "n", "level", F.xxhash64("term", "level").alias("token")))
+    common = terms.groupBy("token").agg(F.count("*").alias("texts")).filter("texts > 1")
+    shared = (terms.join(common, "token").groupBy("id", "n", "level")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("terms")))
+    room = F.lit(SHARED - least_matches(percent)) + F.size("terms")
     return (shared.filter(room >= SHARED).select("id", "n", F.explode(F.slice("terms", F.lit(1), room)).alias("t"))
-            .select("t.term", "id", "n"))
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b), one row per collision, those that share ``percent`` of their joint shingles."""
-    side = lambda df, name, *columns: df.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    often = pairs.groupBy("a", "b").count().filter(F.col("count") >= SHARED)
-    matches = F.size(F.array_intersect("terms_a", "terms_b"))
-    near = landed(often.join(side(texts, "a", "terms"), "a").join(side(texts, "b", "terms"), "b")
-                  .filter(matches >= MATCHES).select("a", "b"), "near-pairs")
-    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-                  .select("id", packed_shingles(shingle_words)("text").alias("shingles")), "shingle-sets")
-    size = lambda name: F.length(name) / 8
-    shared = F.col("shared")
-    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .select("a", "b", (size("shingles_a") + size("shingles_b")).alias("both"),
-                    shared_shingles("shingles_a", "shingles_b").alias("shared"))
-            .filter(100 * shared >= percent * (F.col("both") - shared)).select("a", "b"))
+            .select("t.token", "id", "n"))
 
 
-def fewer_links(links: DataFrame) -> DataFrame:
-    """Links with the same components: a text with several partners keeps the first, and these are linked instead."""
-    partners = links.groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("all"))
-    first = F.get("all", F.lit(0))
-    return (partners.select(first.alias("a"), F.explode(F.concat(F.array("b"), "all")).alias("b"))
-            .filter("a != b").distinct())
+def pairs_with_heads(posted: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every text b with the heads a of its lists with which it collides most."""
+    heads = posted.groupBy("token").agg(F.min(F.struct("id", "n")).alias("head"))
+    fits = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
+    often = (posted.join(heads, "token").filter((F.col("id") != F.col("head.id")) & fits)
+             .groupBy(F.col("head.id").alias("a"), F.col("id").alias("b")).count().filter(F.col("count") >= SHARED))
+    nth = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a"))
+    return often.withColumn("nth", nth).filter(F.col("nth") <= HEADS).select("a", "b")
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -153,34 +117,23 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Texts are linked if they share ``percent`` of their joint distinct
     shingles; ``component_id`` is the smallest ``doc_id`` that links lead to, and
-    that document is kept. Texts without words are linked with nothing. Long
-    lists are not expanded into pairs: each text first meets the first of its
-    list, and then only texts that are still in another group.
+    that document is kept. Texts without words are linked with nothing. Rows
+    without ``doc_id`` are kept unless their text has a copy with one. Ids should
+    be unique: of several texts under one id, only one is compared with others.
     """
     signed = landed(docs.select("doc_id", signatures(shingle_words)("text").alias("s")).select("doc_id", "s.*"),
                     "signatures")
-    texts = landed(signed.filter("n > 0").groupBy("n", "digest", "digest2")
-                   .agg(F.min("doc_id").alias("id"), F.min_by("terms", "doc_id").alias("terms")), "text-classes")
+    same = signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest", "digest2")
+    texts = landed(same.agg(F.min("doc_id").alias("id"), F.min_by("terms", "doc_id").alias("terms")), "text-classes")
     posted = landed(posted_terms(texts, percent), "posted-terms")
-    sizes_fit = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    confirm = lambda pairs: landed(fewer_links(confirmed(pairs, texts, docs, shingle_words, percent)), "links")
-    no_nodes = texts.select(F.col("id").alias("node")).limit(0)
+    ids = landed(posted.select("id").distinct(), "posted-ids")
+    sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+                  .select("id", shingle_lists(shingle_words)("text").alias("shingles")).dropDuplicates(["id"]), "shingle-lists")
 
-    heads = posted.groupBy("term").agg(F.min(F.struct("id", "n")).alias("head"))
-    links = confirm(posted.join(heads, "term").filter((F.col("id") != F.col("head.id")) & sizes_fit(F.col("n"), F.col("head.n")))
-                    .select(F.col("head.id").alias("a"), F.col("id").alias("b")))
+    no_nodes = texts.select(F.col("id").alias("node")).limit(0)
+    links = landed(fewer_links(confirmed(pairs_with_heads(posted, percent), sets, percent)), "links")
     groups = connected_components(no_nodes, links).withColumnRenamed("node", "id")
-
-    grouped = posted.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (grouped.groupBy("term", "component").count().groupBy("term")
-             .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-             .filter("groups > 1").select("term", F.col("largest.component").alias("largest")))
-    open_ = landed(grouped.join(mixed, "term"), "open-terms")
-    left, right = open_.filter("component != largest").alias("l"), open_.alias("r")
-    other = (F.col("r.component") == F.col("r.largest")) | (F.col("l.id") < F.col("r.id"))
-    more = confirm(left.join(right, (F.col("l.term") == F.col("r.term")) & (F.col("l.component") != F.col("r.component"))
-                             & other & sizes_fit(F.col("l.n"), F.col("r.n")))
-                   .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")))
+    more = landed(links_between_groups(open_texts(posted, groups, SHARED), sets, percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(no_nodes, links.union(more)).withColumnRenamed("node", "id")
 
@@ -189,7 +142,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     component = F.coalesce("component", "doc_id")
     return (signed.drop("terms").join(classes, ["n", "digest", "digest2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
-                    (component == F.col("doc_id")).alias("kept")))
+                    F.coalesce(component == F.col("doc_id"), component.isNull()).alias("kept")))
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
