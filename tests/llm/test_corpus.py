@@ -139,6 +139,15 @@ def test_leaks_hold_most_of_an_item(spark, docs, rows):
     assert without_leaks(docs, items).count() == len(rows) - 2
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    long = prose(random.Random(31), "en", 400)
+    docs = spark.createDataFrame([(1, f"{long} Blue, whale! {long}"), (2, f"blue {long} whale"), (3, "blue whale"), (4, "whale"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue WHALE"), (2, "whale"), (3, "blue whale in the sea"), (4, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (3, 1), (1, 2), (2, 2), (3, 2), (4, 2)}
+    assert without_leaks(docs, items).count() == 5
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
     placed = shard_documents(docs.filter("length(text) < 5000 or text is null"), shards=4).collect()
     sizes, slots = Counter(), {}
