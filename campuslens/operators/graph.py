@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component = smallest node key reachable from the node.
 
     ``nodes`` has a ``node`` column, ``edges`` columns ``a`` and ``b`` (both
@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .filter(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = (nodes.select("node").union(both.select(F.col("a").alias("node"))).distinct()
               .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy("a").agg(F.min("label").alias("offer")))
         stepped = (labels.join(offers.withColumnRenamed("a", "node"), "node", "left")
@@ -45,7 +45,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .checkpoint())
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -52,11 +52,14 @@ def test_clusters_small_case(spark):
     assert got[("socsec1", "901")] is None
 
 
-def test_long_chain_converges_in_few_rounds(spark):
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
     from campuslens.operators.graph import connected_components
     n = 200
     keys = [f"n{i:04d}" for i in range(n)]
     nodes = spark.createDataFrame([(k,) for k in keys], "node string")
     edges = spark.createDataFrame([(keys[i], keys[i + 1]) for i in range(n - 1)], "a string, b string")
-    out = dict(rows_of(connected_components(nodes, edges, max_rounds=20)))
+    rounds, is_empty = [], type(nodes).isEmpty  # asked once a round
+    monkeypatch.setattr(type(nodes), "isEmpty", lambda df: rounds.append(1) or is_empty(df))
+    out = dict(rows_of(connected_components(nodes, edges)))
     assert set(out.values()) == {"n0000"} and len(out) == n
+    assert 1 < len(rounds) <= 20
