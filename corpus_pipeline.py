@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.decontamination import without_leaks
-from campuslens.llm.language_id import UNKNOWN, has_letter, identify_language, train_language_model
+from campuslens.llm.language_id import has_letter, identify_language, train_language_model
 from campuslens.llm.mixing import mix_documents, with_doc_ids
 from campuslens.llm.near_copies import near_copy_groups
 from campuslens.llm.sharding import shard_documents
 from campuslens.llm.storage import landed
 from campuslens.sources.tables import read_table
 
+#: Languages that the corpus is for, as the documents name them.
+CORPUS_LANGUAGES = ("en",)
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without any letter go, and no others if no document names its language.
+    """Documents whose text is in one of ``CORPUS_LANGUAGES``, whatever language they name themselves.
 
+    If no document names its language, none can be learned, and only texts without any letter go.
     Rows without ``doc_id`` get one, by which the next stages know them.
     """
     docs = with_doc_ids(docs)
@@ -29,7 +33,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if not net.languages:
         return docs.filter(has_letter(F.col("text")))
     found = identify_language(docs, net)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.filter(F.col("lang_pred").isin(*CORPUS_LANGUAGES)).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

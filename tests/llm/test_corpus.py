@@ -67,6 +67,15 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [1]
 
 
+def test_only_texts_in_a_corpus_language_go_on(spark, docs):
+    """The text decides: made-up prose that names no language, or a wrong one, is judged as well."""
+    rng = random.Random(16)
+    more = [(1000 + i, prose(rng, lang, 40), None if i % 4 < 2 else "de", None, "old") for i, lang in enumerate(["en", "de"] * 10)]
+    fresh = spark.createDataFrame(more, SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs.union(fresh), "").collect()}
+    assert {i for i in kept if 1000 <= i < 1020} == {i for i, *_ in more if i % 2 == 0}
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
