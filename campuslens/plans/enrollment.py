@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.terms import term_code_year
 from ..functions.text import fold_punctuation, is_blank, not_equal_keep_null, recode, strip_text
-from ..operators.dedupe import duplicate_report, first_present_group, keep_first, keep_latest
+from ..operators.dedupe import distinct_rows, duplicate_report, first_present_group, keep_first, keep_latest
 from ..operators.profile import frequency
 from ..sources.tables import Tables
 from . import _sql
@@ -40,7 +40,7 @@ def latest_term_record(term_enrollments: DataFrame) -> DataFrame:
 
 def distinct_enrollment_rows(term_enrollments: DataFrame) -> DataFrame:
     """The table with exact repeated rows removed (nulls equal)."""
-    return term_enrollments.distinct()
+    return distinct_rows(term_enrollments)
 
 
 def duplicate_key_report(term_enrollments: DataFrame) -> DataFrame:
