@@ -112,7 +112,7 @@ def enrollment_snapshot_diff(term_enrollments: DataFrame, old_term: int = 1238,
 
 def first_present_program(term_enrollments: DataFrame) -> DataFrame:
     """Per distinct row, all four fields of the first program group with a non-blank description."""
-    rows = term_enrollments.distinct()
+    rows = distinct_rows(term_enrollments)
     return rows.select("student_id", "term_code", "snapshot", "loaded_ts",
                        *first_present_group(PROGRAM_GROUPS, PROGRAM_FIELDS,
                                             lambda g: ~is_blank(f"{g}_desc")))

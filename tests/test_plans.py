@@ -64,7 +64,7 @@ def test_no_cartesian_products_and_python_only_for_urls(spark, sf0001):
 def test_wide_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
     """A scan task passes its rows on; held there, a well compressed file would take all memory of a task."""
     rows = Tables(spark, sf0001).term_enrollments
-    for df in (enrollment.distinct_enrollment_rows(rows),):
+    for df in (enrollment.distinct_enrollment_rows(rows), enrollment.first_present_program(rows)):
         plan = plan_of(df)
         assert plan.count("Exchange") == 1
         assert not any(step in plan.split("Exchange")[1] for step in ("Aggregate", "Sort", "WindowGroupLimit"))
