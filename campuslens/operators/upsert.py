@@ -45,8 +45,7 @@ def _publish(spark: SparkSession, table_path: str, batch_id: int, attempt: str,
              partition_by: Sequence[str]) -> None:
     """Put the staged partitions of a batch in place of the current ones."""
     staged = spark.read.schema(schema).parquet(_stage(table_path, batch_id, attempt)).select(*schema.fieldNames())
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table_path))
+    write_table(staged, table_path, partition_by=partition_by, replace_partitions=True)
     commits.commit(spark, table_path, batch_id, "merged")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.terms import term_code_of
+from ..operators.dedupe import distinct_rows
 from ..operators.upsert import finish_staged, merge_latest, read_current, replace_partitions
 from ..session import work_dir
 from ..sources.commits import exists
@@ -65,7 +66,7 @@ def ingest_term_snapshots(spark: SparkSession, source_path: str, table: str, qua
     """Validate and land delivered snapshot files; returns the landed table."""
     delivered = spark.read.schema(TERM_ENROLLMENTS).parquet(source_path)
     checked = delivered.withColumn("reason", invalid_reason(delivered))
-    valid = checked.filter(F.col("reason").isNull()).drop("reason").distinct()
+    valid = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason"))
     complete_partitions(valid, table, PARTITIONS)
     bad = checked.filter(F.col("reason").isNotNull())
     complete_partitions(bad, quarantine, ("reason",))
