@@ -31,14 +31,14 @@ from pyspark.sql.types import StructType
 
 from ..sources import commits
 from ..sources.sinks import write_table
-from .dedupe import keep_latest
+from .dedupe import gathered, keep_latest
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_ts") -> DataFrame:
     keyed = df
     for k in keys:
         keyed = keyed.filter(F.col(k).isNotNull())
-    return keep_latest(keyed, list(keys), [order_col])
+    return keep_latest(gathered(keyed, keys), list(keys), [order_col])
 
 
 def _publish(spark: SparkSession, table_path: str, batch_id: int, attempt: str, schema: StructType,

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from campuslens.operators.upsert import latest_rows
 from campuslens.plans import class_sizes, enrollment, errors, people, survey
+from campuslens.sources.schemas import ENROLLMENT_KEY
 from campuslens.sources.tables import Tables
 
 
@@ -64,7 +66,7 @@ def test_no_cartesian_products_and_python_only_for_urls(spark, sf0001):
 def test_wide_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
     """A scan task passes its rows on; held there, a well compressed file would take all memory of a task."""
     rows = Tables(spark, sf0001).term_enrollments
-    for df in (enrollment.distinct_enrollment_rows(rows), enrollment.first_present_program(rows)):
+    for df in (enrollment.distinct_enrollment_rows(rows), enrollment.first_present_program(rows), latest_rows(rows, ENROLLMENT_KEY)):
         plan = plan_of(df)
         assert plan.count("Exchange") == 1
         assert not any(step in plan.split("Exchange")[1] for step in ("Aggregate", "Sort", "WindowGroupLimit"))
