@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from campuslens.llm import repeated_passages
 from campuslens.llm.chat_format import chat_digests, escape, format_chats, read_marked_turns, turn_spans, unescape
 from campuslens.llm.decontamination import find_leaks, without_leaks
 from campuslens.llm.language_id import identify_language, train_language_model
@@ -108,6 +109,16 @@ def test_texts_under_one_id_do_not_shorten_each_other(spark):
         [(1, passage), (2, ""), (2, "A "), (2, "A "), (2, f"Quite different:  {more}"), (3, "")]
 
 
+def test_texts_that_share_nothing_take_no_room(spark, monkeypatch):
+    rng, landed = random.Random(3), []
+    texts = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=2000))) for i in range(20)]
+    keep = repeated_passages.landed
+    monkeypatch.setattr(repeated_passages, "landed", lambda df, name: landed.append(keep(df, name)) or landed[-1])
+    found = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.n_removed for r in found.collect()} == {0}
+    assert sum(df.count() for df in landed) == 0
+
+
 def test_quality_counts_match_brute_force(docs, rows):
     texts = {i: t or "" for i, t, *_ in rows}
     for row in apply_quality_rules(docs).collect():
