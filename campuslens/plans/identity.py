@@ -27,8 +27,9 @@ def node_key(node_type: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"1|{node_type}|"), value))
 
 
-def _pairs(df: DataFrame, left: tuple[str, Column], right: tuple[str, Column]) -> DataFrame:
-    return df.select(node_key(left[0], left[1]).alias("a"), node_key(right[0], right[1]).alias("b"))
+def _pairs(df: DataFrame, *links: tuple[Column, Column]) -> DataFrame:
+    """Every link of every row, in one pass over ``df``."""
+    return df.select(F.inline(F.array(*(F.struct(a.alias("a"), b.alias("b")) for a, b in links)))).dropna()
 
 
 def identity_graph(students: DataFrame, applications: DataFrame, uploaded_lists: DataFrame,
@@ -43,26 +44,19 @@ def identity_graph(students: DataFrame, applications: DataFrame, uploaded_lists:
     lst = uploaded_lists.select(sid.alias("sid"), F.when(entry.contains("@"), entry).alias("email"),
                                 F.when(~entry.contains("@"), entry).alias("login"))
     err = error_rows.select(strip_text("socsec1").alias("socsec1"), strip_text("state_id").alias("state_id"))
-    edges = (_pairs(s, ("student_id", F.col("sid")), ("email", F.col("email")))
-             .union(_pairs(s, ("student_id", F.col("sid")), ("login", F.col("login"))))
-             .union(_pairs(s, ("student_id", F.col("sid")), ("state_id", F.col("state_id"))))
-             .union(_pairs(lst, ("student_id", F.col("sid")), ("email", F.col("email"))))
-             .union(_pairs(lst, ("student_id", F.col("sid")), ("login", F.col("login"))))
-             .union(_pairs(err, ("socsec1", F.col("socsec1")), ("state_id", F.col("state_id"))))
-             .dropna())
-
-    def nodes_of(df: DataFrame, node_type: str, c: str) -> DataFrame:
-        v = F.col(c)
-        return df.select(node_key(node_type, v).alias("node"), F.lit(node_type).alias("node_type"),
-                         v.cast("string").alias("value"))
-
-    nodes = (nodes_of(s, "student_id", "sid").union(nodes_of(s, "email", "email"))
-             .union(nodes_of(s, "login", "login")).union(nodes_of(s, "state_id", "state_id"))
-             .union(nodes_of(lst, "student_id", "sid")).union(nodes_of(lst, "email", "email"))
-             .union(nodes_of(lst, "login", "login"))
-             .union(nodes_of(applications.select(sid.alias("sid")), "student_id", "sid"))
-             .union(nodes_of(err, "socsec1", "socsec1")).union(nodes_of(err, "state_id", "state_id"))
-             .dropna(subset=["node"]).distinct())
+    key = lambda node_type: node_key(node_type, F.col("sid" if node_type == "student_id" else node_type))
+    edges = (_pairs(s, *((key("student_id"), key(t)) for t in ("email", "login", "state_id")))
+             .union(_pairs(lst, *((key("student_id"), key(t)) for t in ("email", "login"))))
+             .union(_pairs(err, (key("socsec1"), key("state_id")))))
+
+    keys_of = lambda df, *types: df.select(F.explode(F.array(*map(key, types))).alias("node"))
+    student = F.col("node").startswith("0|")
+    nodes = (keys_of(s, "student_id", "email", "login", "state_id").union(keys_of(lst, "student_id", "email", "login"))
+             .union(keys_of(applications.select(sid.alias("sid")), "student_id")).union(keys_of(err, "socsec1", "state_id"))
+             .dropna().distinct()
+             .select("node", F.when(student, "student_id").otherwise(F.split_part("node", F.lit("|"), F.lit(2))).alias("node_type"),
+                     F.when(student, F.regexp_replace(F.substring("node", 3, 20), "^0+(?=.)", ""))
+                     .otherwise(F.regexp_replace("node", r"(?s)^1\|[^|]*\|", "")).alias("value")))
     return nodes, edges
 
 
@@ -70,10 +64,11 @@ def identity_clusters(students: DataFrame, applications: DataFrame, uploaded_lis
                       error_rows: DataFrame) -> DataFrame:
     """Every node with its cluster: the smallest student id in its component (null if none)."""
     nodes, edges = identity_graph(students, applications, uploaded_lists, error_rows)
-    comp = connected_components(nodes.select("node"), edges)
-    cluster = F.when(F.col("component").startswith("0|"),
-                     F.substring("component", 3, 20).cast("bigint"))
-    return (nodes.join(comp, "node")
+    # Nodes without edges are their own component; looking for all nodes once, at the end, is enough.
+    comp = connected_components(edges.select(F.col("a").alias("node")).limit(0), edges)
+    component = F.coalesce("component", "node")
+    cluster = F.when(component.startswith("0|"), F.substring(component, 3, 20).cast("bigint"))
+    return (nodes.join(comp, "node", "left")
             .select("node_type", F.col("value").alias("node"), cluster.alias("cluster")))
 
 

@@ -63,3 +63,13 @@ def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
     out = dict(rows_of(connected_components(nodes, edges)))
     assert set(out.values()) == {"n0000"} and len(out) == n
     assert 1 < len(rounds) <= 20
+
+
+def test_nodes_joined_at_once_are_not_followed_further(spark, monkeypatch):
+    from campuslens.operators.graph import connected_components
+    edges = spark.createDataFrame([(f"a{i:03d}", f"b{i:03d}-{k}") for i in range(100) for k in range(3)], "a string, b string")
+    written, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df: written.append(checkpoint(df)) or written[-1])
+    out = dict(rows_of(connected_components(edges.select(edges.a.alias("node")), edges)))
+    assert len(out) == 400 and all(component == f"a{node[1:4]}" for node, component in out.items())
+    assert sum(df.count() for df in written) == 600 + 400  # edges in both directions and one label for each node
