@@ -1,9 +1,11 @@
 """Exact join of texts with similar shingle sets, by a matrix of tokens and groups.
 
 Two sets that are similar enough differ in few shingles. So if the shingles are
-dealt by hash into more parts than that, the sets have a whole part in common.
+dealt by hash into more parts than that, the sets have whole parts in common.
+There are enough parts to ask for several: a part with one or two shingles is
+often shared by chance, and the more often, the more texts there are.
 Texts are put into groups of similar ones by these parts: each meets the first
-holder of each part, and links found there make groups. What is left are links
+holder of its parts, and links found there make groups. What is left are links
 between groups. The matrix holds the union of the rarest shingles of each group,
 by size of the text. The place of a shared shingle in a text's order of rarity
 bounds what the text can share with a group, and only groups within that bound
@@ -16,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -27,13 +29,18 @@ from .storage import landed
 
 #: Ratio between the sizes at the edges of a class; texts of one class are dealt into equally many parts.
 CLASS = 1.25
+#: Bits of a token that hold the class, and with it how many tokens linked texts share.
+LEVEL = 0xFF
 
 
-def number_of_parts(level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(parts, of which empty in both texts at most) for sets below ``CLASS ** (level + 1)``; none if only equal sets link."""
+def number_of_parts(level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(parts, of which empty in both texts at most, others equal at least) for linked sets below ``CLASS ** (level + 1)``.
+
+    There are no parts if only equal sets link.
+    """
     differing = np.floor((100 - percent) / (100 + percent) * 2 * CLASS ** (level + 1.0) + 1e-9).astype(np.int64)
-    spare = differing // 16 + 1
-    return np.where(differing > 0, differing + 1 + spare, 0), spare
+    spare, equal = differing // 16 + 1, differing // 8 + 1
+    return np.where(differing > 0, differing + spare + equal, 0), spare, equal
 
 
 def set_parts(size: int, percent: int):
@@ -59,7 +66,7 @@ def set_parts(size: int, percent: int):
             own = np.floor(np.log(np.maximum(counts, 1)) / math.log(CLASS)).astype(np.int64)
             reach = np.floor(np.log(np.maximum(counts, 1) * 100 / percent) / math.log(CLASS) + 1e-9).astype(np.int64)
             for level, there in ((own, counts > 0), (own + 1, (counts > 0) & (reach > own))):
-                parts, spare = number_of_parts(level, percent)
+                parts, spare, _ = number_of_parts(level, percent)
                 parts = np.where(there, parts, 0)
                 begin = np.cumsum(parts) - parts
                 used = parts[owner] > 0
@@ -72,7 +79,7 @@ def set_parts(size: int, percent: int):
                 many = np.bincount(holder[empty], minlength=len(counts)) > spare
                 name = (level[holder].astype(np.uint64) << np.uint64(40)) + (np.arange(len(content)) - begin[holder]).astype(np.uint64)
                 kept = ~empty | many[holder]
-                tokens.append(mix(content ^ mix(name))[kept])
+                tokens.append((mix(content ^ mix(name)) & np.uint64(2**64 - 1 - LEVEL) | level[holder].astype(np.uint64))[kept])
                 holders.append(first + holder[kept])
         holders = np.concatenate(holders)
         by_text = np.argsort(holders, kind="stable")
@@ -101,17 +108,21 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
                     .filter("doc_id != id").select("doc_id").distinct(), "copies")
     held = (signed.filter("doc_id is not null").join(copies, "doc_id", "left_anti")
             .select(F.col("doc_id").alias("id"), F.explode("tokens").alias("token")))
-    common = held.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
-    held = landed(held.join(common.hint("merge"), "token").select("token", "first", "id"), "common-parts")
+    holders, own = Window.partitionBy("token"), Window.partitionBy("id", "level")
+    enough = F.get(F.lit(number_of_parts(np.arange(LEVEL // 2), percent)[2].tolist()), F.col("level"))
+    common = (held.select("id", "token", F.min("id").over(holders).alias("first"), F.count("*").over(holders).alias("texts"))
+              .filter("texts > 1").select("id", "token", "first", F.col("token").bitwiseAND(LEVEL).cast("int").alias("level")))
+    held = landed(common.withColumn("count", F.count("*").over(own)).filter(F.col("count") >= enough).drop("count"), "common-parts")
     ids = landed(held.select("id").distinct(), "open-ids")
     sets = landed(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
                   .select("id", shingle_lists(shingle_words)("text").alias("shingles")).dropDuplicates(["id"]), "shingle-lists")
 
     no_nodes = held.select(F.col("id").alias("node")).limit(0)
-    pairs = held.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = (held.filter("id != first").groupBy(F.col("first").alias("a"), F.col("id").alias("b"), "level").count()
+             .filter(F.col("count") >= enough).select("a", "b").distinct())
     links = landed(fewer_links(confirmed(pairs, sets, percent)), "links")
     groups = connected_components(no_nodes, links).withColumnRenamed("node", "id")
-    more = landed(links_between_groups(open_texts(held.drop("first"), groups), sets, percent), "more-links")
+    more = landed(links_between_groups(open_texts(held, groups, enough, "level"), sets, percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(no_nodes, links.union(more)).withColumnRenamed("node", "id")
 

@@ -54,12 +54,15 @@ def fewer_links(links: DataFrame) -> DataFrame:
             .filter("a != b").distinct())
 
 
-def open_texts(held: DataFrame, groups: DataFrame, least: int = 1) -> DataFrame:
-    """(id, group) of the texts of which another group holds ``least`` tokens too; ``held`` has columns token and id."""
-    placed = held.join(groups, "id", "left").select("token", "id", F.coalesce("component", "id").alias("group"))
+def open_texts(held: DataFrame, groups: DataFrame, least: int | Column = 1, *kinds: str) -> DataFrame:
+    """(id, group) of the texts of which other groups hold ``least`` tokens too; ``held`` has columns token and id.
+
+    Tokens are counted apart by the columns ``kinds`` of ``held``, on which ``least`` may depend.
+    """
+    placed = held.join(groups, "id", "left").select("token", "id", *kinds, F.coalesce("component", "id").alias("group"))
     split = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    return landed(placed.join(split.select("token"), "token").groupBy("id", "group").count()
-                  .filter(F.col("count") >= least).select("id", "group"), "open-texts")
+    return landed(placed.join(split.select("token"), "token").groupBy("id", "group", *kinds).count()
+                  .filter(F.col("count") >= least).select("id", "group").distinct(), "open-texts")
 
 
 def links_between_groups(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from campuslens.llm import jaccard_join
 from campuslens.llm.jaccard_join import similar_texts
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -64,3 +65,20 @@ def test_rows_without_id_and_empty_tables(spark):
     found = sorted(((r.doc_id, r.component_id) for r in similar_texts(docs, 4, 85).collect()), key=str)
     assert found == [(3, 3), (3, 3), (4, 3), (None, 3), (None, None)]
     assert similar_texts(docs.limit(0)).count() == 0
+
+
+def test_common_phrases_alone_do_not_make_texts_candidates(spark, monkeypatch):
+    rng = random.Random(5)
+    phrases = [f"p{i} q{i} r{i} s{i}" for i in range(15)]
+    texts = [" ".join(rng.sample([*phrases, *(f"w{rng.random()}" for _ in range(240))], 255)) for _ in range(400)]
+    texts.append(texts[7] + " end")
+    steps = {}
+
+    def recorded(df, name, write=jaccard_join.landed):
+        steps[name] = write(df, name)
+        return steps[name]
+
+    monkeypatch.setattr(jaccard_join, "landed", recorded)
+    found = similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 7 if i == 400 else i for i in range(401)}
+    assert {r.id for r in steps["open-ids"].collect()} == {7, 400}
